@@ -192,7 +192,7 @@ class RulePredicate:
         return self.rule_sql.replace("{column}", f"`{self.column}`")
 
 
-def _analyse(df: DataFrame, predicate: RulePredicate) -> Column | None:
+def analyse_predicate(df: DataFrame, predicate: RulePredicate) -> Column | None:
     """The predicate as a Column when it resolves to a boolean on ``df``."""
     try:
         expr = F.expr(predicate.expression())
@@ -214,7 +214,7 @@ def rule_violations(df: DataFrame, predicates: list[RulePredicate]) -> DataFrame
     bad rule cannot take the others down.
     """
     spark = df.sparkSession
-    analysed = [(p, _analyse(df, p)) for p in predicates]
+    analysed = [(p, analyse_predicate(df, p)) for p in predicates]
     good = [(p, e) for p, e in analysed if e is not None]
     rows = [(p.rule_key, None, False) for p, e in analysed if e is None]
     schema = "rule_key string, violations bigint, evaluable boolean"

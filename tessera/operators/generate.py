@@ -301,9 +301,9 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"),
         "ref_table", "ref_column", null_s.alias("rule_sql"),
         F.concat_ws(".", "ref_table", "ref_column").alias("target"),
-        F.format_string("Integrity (%s) of %s (%s) against %s (%s)", F.col("direction"),
+        F.format_string("Integrity of %s (%s) against %s (%s), direction %s",
                         F.col("table_name"), F.col("column_names"), F.col("ref_table"),
-                        F.col("ref_columns")).alias("description"),
+                        F.col("ref_columns"), F.col("direction")).alias("description"),
         F.when(F.col("direction") == "forward", 0).otherwise(1).alias("_sub"), F.col("ref_columns").alias("_sub2"))
     doc = documentation_cases(model_columns, metrics).select(
         "kind", "schema", "table", "table_name", "column_names", "metric_id", "code",
