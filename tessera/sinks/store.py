@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HISTORY = "result_history"
-LOG_SCHEMA = "version_path string, committed_at timestamp_ntz, n_rows bigint"
+LOG_SCHEMA = "version_path string, committed_at timestamp_ntz, n_rows bigint, tag string"
 
 
 class Warehouse:
@@ -113,13 +113,20 @@ class Warehouse:
             raise FileNotFoundError(f"no result history in {self.root}")
         return base
 
-    def commit_history(self, history: DataFrame) -> DataFrame:
-        """Write ``history`` as a new version, log it, and return a reader of it."""
+    def committed_tags(self) -> set[str]:
+        """Tags of every committed history version (e.g. stream batch ids)."""
+        log = self._log()
+        if log is None:
+            return set()
+        return {r[0] for r in log.where(F.col("tag").isNotNull()).select("tag").distinct().collect()}
+
+    def commit_history(self, history: DataFrame, tag: str | None = None) -> DataFrame:
+        """Write ``history`` as a new version, log it (with an optional tag), and return a reader of it."""
         version = f"{self.root}/{HISTORY}/v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         history.write.mode("errorifexists").parquet(version)
         written = self.spark.read.parquet(version)
         n = written.count()
         entry = self.spark.createDataFrame(
-            [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), n)], LOG_SCHEMA)
+            [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), n, tag)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{HISTORY}_log")
         return written
