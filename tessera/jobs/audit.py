@@ -244,3 +244,108 @@ def sales_quality_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_rows").cast("bigint"), F.col("null_customer").cast("bigint"),
         F.col("bad_quantity").cast("bigint"), F.col("above_list").cast("bigint"),
         (F.col("ss_store_sk").isNotNull() & F.col("_known").isNull()).alias("orphan"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the same measures, over views named after the
+# tables, used to cross-check the jobs above on another engine.
+
+def _rule_count_sql(table: str, predicate: str) -> str:
+    return (f"SELECT violations, CASE WHEN violations BETWEEN 0 AND 0 THEN 'OK' ELSE 'KO' END AS status "
+            f"FROM (SELECT count(*) FILTER (WHERE {predicate}) AS violations FROM {table})")
+
+
+POSITIVE_BALANCE_SQL = _rule_count_sql("customer", "c_acctbal < 0")
+MKTSEGMENT_ALLOWED_VALUES_SQL = _rule_count_sql(
+    "customer", "c_mktsegment NOT IN ('AUTOMOBILE', 'BUILDING', 'MACHINERY', 'HOUSEHOLD', 'FURNITURE')")
+ORDER_STATUS_VALID_SQL = _rule_count_sql("orders", "o_orderstatus NOT IN ('O', 'F', 'P')")
+ORDER_PRICE_POSITIVE_SQL = _rule_count_sql("orders", "o_totalprice <= 0")
+ORDER_PRIORITY_VALID_SQL = _rule_count_sql(
+    "orders", "o_orderpriority NOT IN ('1-URGENT', '2-HIGH', '3-MEDIUM', '4-NOT SPECIFIED', '5-LOW')")
+DISCOUNT_RANGE_VALID_SQL = _rule_count_sql("lineitem", "l_discount < 0 OR l_discount > 1")
+TAX_RANGE_VALID_SQL = _rule_count_sql("lineitem", "l_tax < 0 OR l_tax > 1")
+QUANTITY_POSITIVE_SQL = _rule_count_sql("lineitem", "l_quantity <= 0")
+NATION_REGION_VALID_SQL = _rule_count_sql("nation", "n_regionkey NOT IN (0, 1, 2, 3, 4)")
+SALES_QUANTITY_POSITIVE_SQL = _rule_count_sql("store_sales", "ss_quantity <= 0")
+SALES_PRICE_BELOW_LIST_SQL = _rule_count_sql("store_sales", "ss_sales_price > ss_list_price")
+
+# Physical columns of the audited sales table, in order.
+STORE_SALES_COLUMNS = [
+    "ss_sold_date_sk", "ss_sold_time_sk", "ss_item_sk", "ss_customer_sk", "ss_cdemo_sk", "ss_hdemo_sk",
+    "ss_addr_sk", "ss_store_sk", "ss_promo_sk", "ss_ticket_number", "ss_quantity", "ss_wholesale_cost",
+    "ss_list_price", "ss_sales_price", "ss_ext_discount_amt", "ss_ext_sales_price", "ss_ext_wholesale_cost",
+    "ss_ext_list_price", "ss_ext_tax", "ss_coupon_amt", "ss_net_paid", "ss_net_paid_inc_tax", "ss_net_profit",
+]
+
+STORE_SALES_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, count(*) AS total_rows, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) END "
+    f"AS missing_percent FROM store_sales" for c in STORE_SALES_COLUMNS)
+
+STORE_SALES_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values FROM store_sales"
+    for c in STORE_SALES_COLUMNS)
+
+
+def _duplicate_share_sql(table: str, a: str, b: str) -> str:
+    dup = f"n > 1 AND {a} IS NOT NULL AND {b} IS NOT NULL"
+    return f"""
+SELECT total_rows, duplicated_keys, surplus_rows,
+       CASE WHEN total_rows = 0 THEN 0.0 ELSE 100.0 * duplicated_keys / total_rows END AS duplicate_percent
+FROM (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows,
+             count(*) FILTER (WHERE {dup}) AS duplicated_keys,
+             CAST(coalesce(sum(n - 1) FILTER (WHERE {dup}), 0) AS BIGINT) AS surplus_rows
+      FROM (SELECT {a}, {b}, count(*) AS n FROM {table} GROUP BY {a}, {b}))
+"""
+
+
+SALES_LINE_UNIQUENESS_SQL = _duplicate_share_sql("store_sales", "ss_ticket_number", "ss_item_sk")
+LINEITEM_UNIQUENESS_SQL = _duplicate_share_sql("lineitem", "l_orderkey", "l_linenumber")
+
+HOME_ORPHANS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, '{ref}' AS parent_column,
+  (SELECT count(*) FROM {child} c WHERE c.{col} IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{ref} = c.{col})) AS orphan_rows,
+  (SELECT count(*) FROM {parent} p
+     WHERE NOT EXISTS (SELECT 1 FROM {child} c WHERE c.{col} = p.{ref})) AS unreferenced_parents""" for
+                                     child, col, parent, ref in HOME_REFERENCES)
+
+CHAIN_SOUNDNESS_SQL = """
+WITH n AS (SELECT n_nationkey AS k, n_regionkey IS NULL
+             OR EXISTS (SELECT 1 FROM region r WHERE r.r_regionkey = nation.n_regionkey) AS sound FROM nation),
+     c AS (SELECT c_custkey AS k, c_nationkey IS NULL
+             OR EXISTS (SELECT 1 FROM n WHERE n.sound AND n.k = customer.c_nationkey) AS sound FROM customer),
+     o AS (SELECT o_orderkey AS k, o_custkey IS NULL
+             OR EXISTS (SELECT 1 FROM c WHERE c.sound AND c.k = orders.o_custkey) AS sound FROM orders),
+     l AS (SELECT l_orderkey IS NULL
+             OR EXISTS (SELECT 1 FROM o WHERE o.sound AND o.k = lineitem.l_orderkey) AS sound FROM lineitem)
+SELECT 'region' AS table_name, count(*) AS n_rows, CAST(0 AS BIGINT) AS n_broken FROM region
+UNION ALL SELECT 'nation', count(*), count(*) FILTER (WHERE NOT sound) FROM n
+UNION ALL SELECT 'customer', count(*), count(*) FILTER (WHERE NOT sound) FROM c
+UNION ALL SELECT 'orders', count(*), count(*) FILTER (WHERE NOT sound) FROM o
+UNION ALL SELECT 'lineitem', count(*), count(*) FILTER (WHERE NOT sound) FROM l
+"""
+
+STORE_QUALITY_SQL = """
+SELECT g.ss_store_sk, g.n_rows, g.null_customer, g.bad_quantity, g.above_list,
+       g.ss_store_sk IS NOT NULL AND NOT EXISTS (SELECT 1 FROM store s WHERE s.s_store_sk = g.ss_store_sk) AS orphan
+FROM (SELECT ss_store_sk, count(*) AS n_rows,
+             count(*) FILTER (WHERE ss_customer_sk IS NULL) AS null_customer,
+             count(*) FILTER (WHERE ss_quantity <= 0) AS bad_quantity,
+             count(*) FILTER (WHERE ss_sales_price > ss_list_price) AS above_list
+      FROM store_sales GROUP BY ss_store_sk) g
+"""
+
+_TRIM = "upper(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
+
+DOCUMENTATION_RATIO_SQL = f"""
+WITH d AS (SELECT DISTINCT {_TRIM.format('schema_name')} AS s, {_TRIM.format('table_name')} AS t,
+                  {_TRIM.format('column_name')} AS c FROM model_columns),
+     k AS (SELECT {_TRIM.format('schema_name')} AS s, {_TRIM.format('table_name')} AS t,
+                  {_TRIM.format('column_name')} AS c, comment FROM catalog_columns)
+SELECT d.s AS schema_name, d.t AS table_name, d.c AS column_name, count(k.c) AS n_catalog,
+       CASE WHEN count(k.c) = 0 THEN 1.0
+            ELSE count(k.c) FILTER (WHERE k.comment IS NULL OR k.comment = '') / count(k.c) END AS ratio
+FROM d LEFT JOIN k ON d.s = k.s AND d.t = k.t AND d.c = k.c
+GROUP BY d.s, d.t, d.c
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA
 from tessera.operators import checks, generate, model, selection
+from tessera.jobs.audit import DOCUMENTATION_RATIO_SQL
 from tessera.sources.tables import read_table
 
 AS_OF = _dt.date(2026, 7, 1)
@@ -150,3 +151,171 @@ def documentation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = checks.declared_column_set(_t(spark, data_dir, "model_columns"))
     ratios = checks.documentation_ratio(declared, _t(spark, data_dir, "catalog_columns"))
     return model.documentation_rollup(ratios)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the same derivations over views named after the
+# tables, used to cross-check the jobs above on another engine.
+
+def _norm_sql(c: str) -> str:
+    """SQL for a trimmed (all white space), upper-cased name."""
+    return f"upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+
+_KIND_CASE = """CASE
+  WHEN contains(n, 'compl') OR c = 'EXH' THEN 'COMPLETUDE'
+  WHEN contains(n, 'unic') OR c IN ('UNI', 'UNQ') THEN 'UNICITE'
+  WHEN contains(n, 'traç') OR c = 'TRA' THEN 'TRACABILITE'
+  WHEN contains(n, 'intégr') OR contains(n, 'integr') OR c IN ('INT', 'FK', 'REF') THEN 'INTEGRITE'
+  WHEN contains(n, 'validation') OR c IN ('VAL', 'VAL_METIER', 'VAL_FORMAT') THEN 'VALIDATION_METIER'
+  ELSE 'AUTRE' END"""
+
+_CLASSIFIED = f"""(SELECT *, {_KIND_CASE} AS kind FROM (
+  SELECT metric_id, code,
+         coalesce(lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')), '') AS n,
+         coalesce({_norm_sql('code')}, '') AS c FROM metrics))"""
+
+METRIC_KINDS_SQL = f"SELECT metric_id, kind FROM {_CLASSIFIED}"
+
+_PER_KIND = f"""(SELECT kind, min(metric_id) AS metric_id, arg_min(c, metric_id) AS code FROM {_CLASSIFIED}
+  WHERE kind IN ('COMPLETUDE', 'UNICITE', 'INTEGRITE', 'TRACABILITE') GROUP BY kind)"""
+
+METRIC_PER_KIND_SQL = f"SELECT kind, metric_id, code FROM {_PER_KIND}"
+
+_DECLARED = f"""(SELECT s, t, c, min(ordinal) AS o, bool_or(coalesce(is_pk, false)) AS pk,
+         bool_or(coalesce(not_null, false)) AS nn
+  FROM (SELECT {_norm_sql('schema_name')} AS s, {_norm_sql('table_name')} AS t, {_norm_sql('column_name')} AS c, ordinal, is_pk, not_null
+        FROM model_columns) GROUP BY s, t, c)"""
+
+COMPLETENESS_CASES_SQL = f"""
+SELECT d.s || '.' || d.t AS table_name, d.c AS column_name, k.metric_id
+FROM {_DECLARED} d JOIN {_PER_KIND} k ON k.kind = 'COMPLETUDE' WHERE d.pk OR d.nn"""
+
+UNIQUENESS_CASES_SQL = f"""
+SELECT d.s || '.' || d.t AS table_name, string_agg(d.c, ',' ORDER BY d.o, d.c) AS column_names,
+       string_agg(d.c, ',' ORDER BY d.c) AS key_columns, k.metric_id
+FROM {_DECLARED} d JOIN {_PER_KIND} k ON k.kind = 'UNICITE' WHERE d.pk
+GROUP BY d.s, d.t, k.metric_id"""
+
+DOCUMENTATION_CASES_SQL = f"""
+SELECT d.s || '.' || d.t AS table_name, d.c AS column_name, k.metric_id
+FROM {_DECLARED} d JOIN {_PER_KIND} k ON k.kind = 'TRACABILITE'"""
+
+INTEGRITY_CASES_SQL = f"""
+WITH r AS (SELECT DISTINCT {_norm_sql('child_schema')} || '.' || {_norm_sql('child_table')} AS child,
+                  list_transform(child_columns, lambda x: {_norm_sql('x')}) AS cc,
+                  {_norm_sql('parent_schema')} || '.' || {_norm_sql('parent_table')} AS parent,
+                  list_transform(parent_columns, lambda x: {_norm_sql('x')}) AS pc FROM model_refs),
+     n AS (SELECT child, parent,
+                  CASE WHEN len(cc) > 0 THEN array_to_string(cc, ',') ELSE 'UNKNOWN' END AS ccs,
+                  CASE WHEN len(pc) > 0 THEN array_to_string(pc, ',') ELSE 'UNKNOWN' END AS pcs FROM r),
+     f AS (SELECT child AS table_name, ccs AS column_names, parent AS ref_table, pcs AS ref_columns,
+                  'forward' AS direction FROM n
+           UNION SELECT parent, pcs, child, ccs, 'reverse' FROM n)
+SELECT f.*, k.metric_id FROM f JOIN {_PER_KIND} k ON k.kind = 'INTEGRITE'"""
+
+RULE_CASES_SQL = f"""
+WITH t AS (SELECT rule_id, unnest(targets) AS tg, unnest(range(len(targets))) AS target_pos FROM rules)
+SELECT rule_id, CAST(target_pos AS INTEGER) AS target_pos,
+       {_norm_sql('tg.schema_name')} || '.' || {_norm_sql('tg.table_name')} AS table_name, {_norm_sql('tg.column_name')} AS column_name,
+       tg.rule_sql AS rule_sql, coalesce(tg.low, 0.0) AS low, coalesce(tg.high, 0.0) AS high,
+       'MET_VAL_' || upper(rule_id) AS metric_id, upper(rule_id) AS target
+FROM t WHERE EXISTS (SELECT 1 FROM {_DECLARED} d
+                     WHERE d.s = {_norm_sql('tg.schema_name')} AND d.t = {_norm_sql('tg.table_name')}
+                       AND d.c = {_norm_sql('tg.column_name')})"""
+
+SCOPE_MODEL_SQL = f"""
+SELECT s AS schema_name, t AS table_name, regexp_replace(s, '^SCH_REF_', '') AS scope_name,
+       regexp_replace(s, '^SCH_REF_', '') IN ('CUSTOMER_SCHEMA', 'GEO', 'BILLING')
+         OR starts_with(t, 'CUSTOMER_SCHEMA_') OR starts_with(t, 'GEO_') OR starts_with(t, 'BILLING_') AS in_scope
+FROM (SELECT DISTINCT {_norm_sql('schema_name')} AS s, {_norm_sql('table_name')} AS t FROM model_columns)"""
+
+_COLS_SORTED = f"array_to_string(list_sort(list_transform(string_split(column_names, ','), lambda x: {_norm_sql('x')})), ',')"
+_KEY = f"""concat_ws('|', coalesce({_norm_sql('tc.kind')}, ''), coalesce({_norm_sql('tc.table_name')}, ''),
+  replace(coalesce({_norm_sql(_COLS_SORTED)}, ''), ' ', ''), coalesce(tc.metric_id, 'None'),
+  coalesce(CAST(tc.source_id AS VARCHAR), 'None'), coalesce(CAST(tc.version_id AS VARCHAR), 'None'),
+  CASE WHEN {_norm_sql('tc.kind')} = 'INTEGRITE'
+         THEN {_norm_sql("coalesce(tc.ref_table, 'None') || '.' || coalesce(tc.ref_column, 'UNKNOWN')")}
+       WHEN {_norm_sql('tc.kind')} = 'VALIDATION_METIER' AND regexp_replace(tc.metric_id, '^MET_VAL_', '') <> ''
+         THEN {_norm_sql("regexp_replace(tc.metric_id, '^MET_VAL_', '')")} END)"""
+
+CASE_IDENTITY_SQL = f"""
+WITH k AS (SELECT tc.case_id, {_KEY} AS key, {_norm_sql('tc.table_name')} AS tn, {_norm_sql('tc.kind')} AS kind,
+                  replace(coalesce({_norm_sql('tc.column_names')}, ''), ',', '_') AS cols,
+                  CASE WHEN m.metric_id IS NOT NULL THEN coalesce({_norm_sql('m.code')}, '')
+                       ELSE CASE {_norm_sql('tc.kind')} WHEN 'COMPLETUDE' THEN 'EXH' WHEN 'UNICITE' THEN 'UNI'
+                            WHEN 'INTEGRITE' THEN 'INT' WHEN 'TRACABILITE' THEN 'TRA'
+                            WHEN 'VALIDATION_METIER' THEN 'VAL_METIER' END END AS code
+           FROM test_cases tc LEFT JOIN metrics m ON m.metric_id = tc.metric_id WHERE tc.kind IS NOT NULL)
+SELECT case_id, 'TC_' || substr(sha256(key), 1, 32) AS expected_id,
+       substr(concat_ws('-', coalesce(code, ''),
+                        CASE WHEN strpos(tn, '.') > 0 THEN split_part(tn, '.', 1) ELSE '' END,
+                        CASE WHEN strpos(tn, '.') > 0 THEN substr(tn, strpos(tn, '.') + 1) ELSE tn END,
+                        cols, upper(substr(sha256(key), 1, 8)), '0'), 1, 255) AS expected_name,
+       case_id = 'TC_' || substr(sha256(key), 1, 32) AS matches
+FROM k"""
+
+_ACTIVE = f"""(SELECT tc.*, coalesce(tc.kind, mk.kind) AS kind_resolved
+  FROM test_cases tc JOIN {_CLASSIFIED} mk ON mk.metric_id = tc.metric_id
+  WHERE tc.origin = 'AUTO_GENERER' AND tc.version_id = {{version}}
+    AND starts_with({_norm_sql('tc.table_name')}, 'CUSTOMER_SCHEMA.')
+    AND (tc.valid_until IS NULL OR tc.valid_until > DATE '2026-07-01'))"""
+
+_CASE_OUT = "case_id, name, table_name, column_names, metric_id, kind_resolved AS kind, low, high, created_on"
+
+ACTIVE_CASES_SQL = f"SELECT {_CASE_OUT} FROM {_ACTIVE.format(version=1)}"
+
+_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name, table_name, column_names, metric_id
+      ORDER BY created_on DESC NULLS LAST, case_id DESC, low ASC NULLS LAST, high ASC NULLS LAST,
+               kind_resolved ASC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM {active})) WHERE rn = 1)"""
+
+LATEST_CASES_SQL = f"SELECT {_CASE_OUT} FROM {_LATEST.format(active=_ACTIVE.format(version=1))}"
+
+LEGACY_FALLBACK_SQL = f"""
+WITH v AS (SELECT {_CASE_OUT}, false AS legacy FROM {_LATEST.format(active=_ACTIVE.format(version=7))}),
+     l AS (SELECT {_CASE_OUT}, true AS legacy
+           FROM {_LATEST.format(active=_ACTIVE.replace('tc.version_id = {version}', 'tc.version_id IS NULL'))})
+SELECT * FROM v UNION ALL SELECT * FROM l WHERE NOT EXISTS (SELECT 1 FROM {_ACTIVE.format(version=7)})"""
+
+_TARGET_RE = "(?i)sur ([A-Za-z0-9_]+)\\.([A-Za-z0-9_]+)\\.([A-Za-z0-9_]+) de r[ée]f[ée]rence"
+DECODE_DESCRIPTIONS_SQL = f"""
+SELECT case_id,
+       CASE WHEN regexp_matches(coalesce(description, ''), '{_TARGET_RE}')
+            THEN regexp_extract(description, '{_TARGET_RE}', 1) || '.' || regexp_extract(description, '{_TARGET_RE}', 2)
+       END AS ref_table,
+       CASE WHEN regexp_matches(coalesce(description, ''), '{_TARGET_RE}')
+            THEN regexp_extract(description, '{_TARGET_RE}', 3) END AS ref_column,
+       CASE WHEN strpos(coalesce(description, ''), 'RULE_SQL:') > 0
+            THEN nullif(regexp_replace(substr(description, strpos(description, 'RULE_SQL:') + 9),
+                                       '^\\s+|\\s+$', '', 'g'), '') END AS rule_sql
+FROM test_cases"""
+
+RESOLVE_CASE_TABLES_SQL = f"""
+WITH p AS (SELECT table_name, string_split({_norm_sql('table_name')}, '.') AS parts
+           FROM (SELECT DISTINCT table_name FROM test_cases)),
+     r AS (SELECT table_name,
+                  CASE WHEN len(parts) > 3 OR list_contains(parts, '') THEN NULL
+                       WHEN len(parts) = 3 THEN parts[2] WHEN len(parts) = 2 THEN parts[1]
+                       ELSE 'CUSTOMER_SCHEMA' END AS schema_name,
+                  CASE WHEN len(parts) > 3 OR list_contains(parts, '') THEN NULL
+                       ELSE parts[len(parts)] END AS table_only FROM p)
+SELECT r.*, EXISTS (SELECT 1 FROM catalog_columns c WHERE {_norm_sql('c.schema_name')} = r.schema_name
+                    AND {_norm_sql('c.table_name')} = r.table_only) AS in_catalog FROM r"""
+
+MODEL_CATALOG_DRIFT_SQL = f"""
+WITH d AS (SELECT s, t, c, first(data_type ORDER BY ordinal, data_type) AS declared_type
+           FROM (SELECT {_norm_sql('schema_name')} AS s, {_norm_sql('table_name')} AS t, {_norm_sql('column_name')} AS c, ordinal, data_type
+                 FROM model_columns) GROUP BY s, t, c),
+     p AS (SELECT DISTINCT {_norm_sql('schema_name')} AS s, {_norm_sql('table_name')} AS t, {_norm_sql('column_name')} AS c
+           FROM catalog_columns)
+SELECT coalesce(d.s, p.s) AS schema_name, coalesce(d.t, p.t) AS table_name, coalesce(d.c, p.c) AS column_name,
+       CASE WHEN d.s IS NOT NULL AND p.s IS NOT NULL THEN 'both' WHEN d.s IS NOT NULL THEN 'declared_only'
+            ELSE 'physical_only' END AS state, d.declared_type
+FROM d FULL OUTER JOIN p ON d.s = p.s AND d.t = p.t AND d.c = p.c"""
+
+DOCUMENTATION_ROLLUP_SQL = f"""
+WITH r AS ({DOCUMENTATION_RATIO_SQL})
+SELECT schema_name, table_name, count(*) AS n_columns, count(*) FILTER (WHERE ratio > 0) AS n_undocumented,
+       count(*) FILTER (WHERE ratio > 0) / count(*) AS share
+FROM r GROUP BY ROLLUP (schema_name, table_name)"""

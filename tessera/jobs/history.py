@@ -62,3 +62,88 @@ def threshold_verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_bounds_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-rank 1st and 99th percentile bounds per case from its history."""
     return hist.suggest_bounds(_t(spark, data_dir, "result_history"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the same history questions over views named after
+# the tables, used to cross-check the jobs above on another engine.
+
+_RANK = ("CASE status WHEN 'OK' THEN 0 WHEN 'KO' THEN 1 WHEN 'NOT_EVALUATED' THEN 2 "
+         "WHEN 'ERROR' THEN 3 ELSE 4 END")
+_RUNS = f"""(SELECT case_id, executed_at,
+         first(value ORDER BY {_RANK}, value DESC NULLS LAST) AS value,
+         first(status ORDER BY {_RANK}, value DESC NULLS LAST) AS status, count(*) AS n_rows
+  FROM result_history GROUP BY case_id, executed_at)"""
+
+LATEST_STATUS_SQL = f"""
+SELECT case_id, max(executed_at) AS last_executed_at, first(value ORDER BY executed_at DESC) AS value,
+       first(status ORDER BY executed_at DESC) AS status, count(*) AS n_runs
+FROM {_RUNS} GROUP BY case_id"""
+
+DEDUPED_HISTORY_SQL = f"SELECT case_id, executed_at, value, status, n_rows - 1 AS n_dropped FROM {_RUNS}"
+
+FLAPPING_SQL = f"""
+SELECT case_id, count(*) AS n_runs,
+       count(*) FILTER (WHERE prev IS NOT NULL AND status <> prev) AS n_changes,
+       CASE WHEN count(*) > 1 THEN count(*) FILTER (WHERE prev IS NOT NULL AND status <> prev) / (count(*) - 1)
+       END AS flap_rate
+FROM (SELECT *, lag(status) OVER (PARTITION BY case_id ORDER BY executed_at) AS prev FROM {_RUNS})
+GROUP BY case_id"""
+
+FAILURE_STREAK_SQL = f"""
+WITH g AS (SELECT case_id, executed_at, status,
+                  row_number() OVER (PARTITION BY case_id ORDER BY executed_at)
+                  - row_number() OVER (PARTITION BY case_id, status = 'KO' ORDER BY executed_at) AS grp
+           FROM {_RUNS}),
+     s AS (SELECT case_id, grp, count(*) AS n, min(executed_at) AS start_at FROM g WHERE status = 'KO'
+           GROUP BY case_id, grp)
+SELECT case_id, first(n ORDER BY n DESC, start_at) AS longest, first(start_at ORDER BY n DESC, start_at) AS streak_start
+FROM s GROUP BY case_id"""
+
+FAILURE_ALERTS_SQL = f"""
+SELECT case_id, executed_at, prev_at AS previous_at
+FROM (SELECT *, lag(status) OVER w AS prev, lag(executed_at) OVER w AS prev_at FROM {_RUNS}
+      WINDOW w AS (PARTITION BY case_id ORDER BY executed_at))
+WHERE status = 'KO' AND prev = 'OK'"""
+
+_REGISTRY = """(SELECT case_id,
+         first(upper(regexp_replace(table_name, '^\\s+|\\s+$', '', 'g'))
+               ORDER BY created_on DESC NULLS LAST, version_id DESC NULLS LAST) AS table_name,
+         first(coalesce(weight, 1.0) ORDER BY created_on DESC NULLS LAST, version_id DESC NULLS LAST) AS w
+  FROM test_cases GROUP BY case_id)"""
+
+DAILY_SCORE_SQL = f"""
+WITH d AS (SELECT case_id, CAST(executed_at AS DATE) AS day, first(status ORDER BY executed_at DESC) AS status
+           FROM {_RUNS} GROUP BY case_id, CAST(executed_at AS DATE))
+SELECT r.table_name, d.day,
+       coalesce(sum(r.w) FILTER (WHERE d.status = 'OK'), 0.0)
+         / sum(r.w) FILTER (WHERE d.status IN ('OK', 'KO')) AS score,
+       count(*) AS n_cases
+FROM d JOIN {_REGISTRY} r USING (case_id)
+GROUP BY r.table_name, d.day HAVING count(*) FILTER (WHERE d.status IN ('OK', 'KO')) > 0"""
+
+REGISTRY_MISMATCH_SQL = """
+SELECT case_id, 'unknown_case' AS side, count(*) AS n_results FROM result_history h
+WHERE NOT EXISTS (SELECT 1 FROM test_cases t WHERE t.case_id = h.case_id) GROUP BY case_id
+UNION ALL
+SELECT DISTINCT case_id, 'never_run', CAST(0 AS BIGINT) FROM test_cases t
+WHERE NOT EXISTS (SELECT 1 FROM result_history h WHERE h.case_id = t.case_id)"""
+
+THRESHOLD_VERDICT_SQL = """
+WITH b AS (SELECT case_id, any_value(low) AS low, any_value(high) AS high
+           FROM (SELECT DISTINCT case_id, low, high FROM test_cases) GROUP BY case_id HAVING count(*) = 1),
+     v AS (SELECT h.case_id, h.executed_at, h.value, b.low, b.high, h.status,
+                  CASE WHEN h.value IS NULL THEN 'ERROR' WHEN b.low IS NULL OR b.high IS NULL THEN NULL
+                       WHEN h.value >= b.low AND h.value <= b.high AND NOT isnan(h.value) THEN 'OK'
+                       ELSE 'KO' END AS verdict
+           FROM result_history h JOIN b USING (case_id))
+SELECT *, coalesce(verdict = status, false) AS agrees FROM v"""
+
+SUGGESTED_BOUNDS_SQL = """
+WITH v AS (SELECT DISTINCT case_id, executed_at, value, status FROM result_history
+           WHERE status IN ('OK', 'KO') AND value IS NOT NULL AND NOT isnan(value)),
+     o AS (SELECT case_id, value, row_number() OVER (PARTITION BY case_id ORDER BY value) AS rn,
+                  count(*) OVER (PARTITION BY case_id) AS n FROM v)
+SELECT case_id, n AS n_values, max(value) FILTER (WHERE rn = ceil(0.01 * n)) AS low,
+       max(value) FILTER (WHERE rn = ceil(0.99 * n)) AS high
+FROM o WHERE n >= 20 GROUP BY case_id, n"""
