@@ -104,7 +104,11 @@ def fit_failure_model(features: DataFrame):
 
 
 def evaluate_failure_model(features: DataFrame, split_quantile: float = 0.8) -> dict:
-    """Train on the earliest runs, test on the latest: held-out AUC, accuracy and base rate."""
+    """Train on the earliest runs, test on the latest.
+
+    Returns held-out AUC, accuracy, Brier score (mean squared error of the
+    predicted probability), the failure base rate and the test size.
+    """
     cut = features.select(F.percentile_approx(F.unix_micros(F.col("executed_at").cast("timestamp")),
                                               split_quantile, 10000)).first()[0]
     ts = F.unix_micros(F.col("executed_at").cast("timestamp"))
@@ -112,9 +116,12 @@ def evaluate_failure_model(features: DataFrame, split_quantile: float = 0.8) ->
     model = fit_failure_model(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    p = vector_to_array("probability")[1]
     stats = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                       F.avg((p - F.col("label")) * (p - F.col("label"))).alias("brier"),
                        F.avg("label").alias("base_rate"), F.count(F.lit(1)).alias("n_test")).first()
-    return {"auc": auc, "accuracy": stats["accuracy"], "base_rate": stats["base_rate"], "n_test": stats["n_test"]}
+    return {"auc": auc, "accuracy": stats["accuracy"], "brier": stats["brier"], "base_rate": stats["base_rate"],
+            "n_test": stats["n_test"]}
 
 
 def predict_next_failure(history: DataFrame, test_cases: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def spark():
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
 
