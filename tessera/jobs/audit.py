@@ -7,6 +7,7 @@ where the job must run eagerly to isolate failing predicates.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,23 +115,44 @@ def rule_violations_home(spark: SparkSession, data_dir: str, schema: str = HOME_
     by_table: dict[str, list] = {}
     for d in defs:
         by_table.setdefault(d["table_name"], []).append(d)
-    rows = []
+    info = {}
+    unevaluable = []
+    fused = []  # (table frame, [(predicate, column)]) per audited table
     for table, items in by_table.items():
         df = tables.get(schema, table) if table else None
         columns = {c.upper() for c in df.columns} if df is not None else set()
         preds = []
         for d in items:
             key = f"{d['rule_id']}#{d['target_pos']}"
+            info[key] = d
             if df is None or d["column_name"] not in columns or d["rule_sql"] is None:
-                rows.append((d["rule_id"], d["target_pos"], d["table_name"], d["column_name"], None, False))
+                unevaluable.append(key)
             else:
-                preds.append((d, checks.RulePredicate(key, d["column_name"], d["rule_sql"])))
-        if preds:
-            res = {r["rule_key"]: r for r in checks.rule_violations(df, [p for _, p in preds]).collect()}
-            for d, p in preds:
-                r = res[p.rule_key]
-                rows.append((d["rule_id"], d["target_pos"], d["table_name"], d["column_name"],
-                             r["violations"], bool(r["evaluable"])))
+                preds.append(checks.RulePredicate(key, d["column_name"], d["rule_sql"]))
+        resolved = list(zip(preds, checks.analyse_predicates(df, preds))) if preds else []
+        unevaluable += [p.rule_key for p, e in resolved if e is None]
+        good = [(p, e) for p, e in resolved if e is not None]
+        if good:
+            fused.append((df, good))
+    counts: dict[str, int | None] = {}
+    if fused:
+        # One job scans every audited table once; if it fails at run time,
+        # each table (and within it each predicate) is retried alone.
+        parts = [checks.fused_violation_rows(df, good) for df, good in fused]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        try:
+            counts = {r["rule_key"]: r["violations"] for r in union.collect()}
+        except PySparkException:
+            for df, good in fused:
+                res = checks.rule_violations(df, [p for p, _ in good]).collect()
+                counts.update({r["rule_key"]: r["violations"] if r["evaluable"] else None for r in res})
+    rows = []
+    for key, d in info.items():
+        v = None if key in unevaluable else counts.get(key)
+        rows.append((d["rule_id"], d["target_pos"], d["table_name"], d["column_name"], v,
+                     key not in unevaluable and v is not None))
     schema_ddl = ("rule_id string, target_pos int, table_name string, column_name string, "
                   "violations bigint, evaluable boolean")
     return spark.createDataFrame(rows, schema_ddl)

@@ -204,6 +204,28 @@ def analyse_predicate(df: DataFrame, predicate: RulePredicate) -> Column | None:
     return expr
 
 
+def analyse_predicates(df: DataFrame, predicates: list[RulePredicate]) -> list[Column | None]:
+    """Resolve many predicates at once; only when that fails is each one tried alone."""
+    if not predicates:
+        return []
+    try:
+        exprs = [F.expr(p.expression()) for p in predicates]
+        schema = df.alias("t").select(*[e.alias(f"p{i}") for i, e in enumerate(exprs)]).schema
+        if all(isinstance(f.dataType, (T.BooleanType, T.NullType)) for f in schema.fields):
+            return exprs
+    except (PySparkException, ValueError):
+        pass
+    return [analyse_predicate(df, p) for p in predicates]
+
+
+def fused_violation_rows(df: DataFrame, good: list[tuple[RulePredicate, Column]]) -> DataFrame:
+    """Lazy ``rule_key, violations`` rows of resolved predicates, from one scan of ``df``."""
+    wide = df.alias("t").agg(*[F.count_if(e).alias(f"r{i}") for i, (_, e) in enumerate(good)])
+    arr = F.array(*[F.struct(F.lit(p.rule_key).alias("rule_key"), F.col(f"r{i}").cast("bigint").alias("violations"))
+                    for i, (p, _) in enumerate(good)])
+    return wide.select(F.inline(arr))
+
+
 def rule_violations(df: DataFrame, predicates: list[RulePredicate]) -> DataFrame:
     """Rows where each predicate is TRUE (NULL is no violation), one scan for all.
 
@@ -214,15 +236,13 @@ def rule_violations(df: DataFrame, predicates: list[RulePredicate]) -> DataFrame
     bad rule cannot take the others down.
     """
     spark = df.sparkSession
-    analysed = [(p, analyse_predicate(df, p)) for p in predicates]
+    analysed = list(zip(predicates, analyse_predicates(df, predicates)))
     good = [(p, e) for p, e in analysed if e is not None]
     rows = [(p.rule_key, None, False) for p, e in analysed if e is None]
     schema = "rule_key string, violations bigint, evaluable boolean"
     if good:
-        fused = df.alias("t").agg(*[F.count_if(e).alias(f"r{i}") for i, (_, e) in enumerate(good)])
         try:
-            counts = fused.collect()[0]
-            rows += [(p.rule_key, int(counts[f"r{i}"]), True) for i, (p, _) in enumerate(good)]
+            rows += [(r["rule_key"], r["violations"], True) for r in fused_violation_rows(df, good).collect()]
         except PySparkException:
             for p, e in good:
                 try:

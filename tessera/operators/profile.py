@@ -1,14 +1,17 @@
 """Column profiles and cheap estimates over an audited table.
 
-All profiles are single aggregations over the table: exact counts, mergeable
+All profiles are aggregations over the table: exact counts, mergeable
 sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) or a Bernoulli row sample.  None of them shuffles raw rows.
+quantiles) or a Bernoulli row sample.  They shuffle partial aggregates, not
+raw rows (except :func:`spread`, which only redistributes a scan that has
+fewer splits than the cluster has cores).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _entries(columns, fields) -> F.Column:
@@ -17,22 +20,47 @@ def _entries(columns, fields) -> F.Column:
                      for i, c in enumerate(columns)])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Profiles expand every row into one cell per column, so a table stored as
+    a few large files would otherwise be expanded by a few tasks.  A table
+    read as many splits (the normal case at scale) is left untouched, so no
+    shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _canonical(col: F.Column, dtype: T.DataType) -> F.Column:
+    """Text that is equal exactly when two values of one column are equal."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)  # -0.0 equals 0.0
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(col)
+    return col.cast("string")
+
+
 def column_profile(df: DataFrame, columns=None) -> DataFrame:
     """Per column: non-NULL rows and exact distinct non-NULL values.
 
-    Distinct values compare by value in the column's own type (decimals by
-    value, not by text).  One aggregation; Spark expands the distinct
-    aggregates and combines them map-side before the shuffle.
+    Values compare by value in the column's own type (decimals by value, -0.0
+    equal to 0.0).  Every row is laid out long as (column, canonical value)
+    cells; the aggregation by cell is combined map-side, so only the distinct
+    cells of each split are shuffled, and a second small aggregation counts
+    them per column.
     """
     columns = list(df.columns) if columns is None else list(columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(F.col(f"`{c}`")).alias(f"non_null_{i}"),
-                 F.count_distinct(F.col(f"`{c}`")).alias(f"distinct_values_{i}")]
-    wide = df.agg(*aggs)
-    return (wide.select(F.inline(_entries(columns, ["non_null", "distinct_values"])))
-            .select("column_name", F.col("non_null").cast("bigint"),
-                    F.col("distinct_values").cast("bigint")))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), _canonical(F.col(f"`{c}`"), types[c]).alias("v"))
+                      for i, c in enumerate(columns)])
+    pairs = spread(df).select(F.inline(cells)).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = pairs.groupBy("i").agg(F.count("v").alias("distinct_values"),
+                                     F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0))
+                                     .alias("non_null"))
+    names = F.array(*[F.lit(c.lower()) for c in columns])
+    return per_col.select(F.element_at(names, F.col("i") + 1).alias("column_name"),
+                          F.col("non_null").cast("bigint"), F.col("distinct_values").cast("bigint"))
 
 
 def approx_distinct(df: DataFrame, columns=None, rsd: float = 0.01) -> DataFrame:
@@ -47,7 +75,7 @@ def approx_distinct(df: DataFrame, columns=None, rsd: float = 0.01) -> DataFrame
     cells = F.array(*[F.struct(F.lit(i).alias("i"),
                                F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
                       for i, c in enumerate(columns)])
-    long = df.select(F.inline(cells))
+    long = spread(df).select(F.inline(cells))
     per_col = long.groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"),
                                     F.count("h").alias("non_null"))
     names = F.array(*[F.lit(c.lower()) for c in columns])

@@ -23,6 +23,7 @@ from tessera.functions.kinds import BUSINESS_RULE, COMPLETENESS, DOCUMENTATION,
 from tessera.functions.outcomes import ERROR, NOT_EVALUATED, verdict
 from tessera.operators import checks
 from tessera.operators.selection import triage_cases
+from tessera.session import ensure_rdd_checkpoint_dir
 from tessera.sources.tables import TableSet
 
 NOT_EVALUABLE = "not evaluable"
@@ -54,6 +55,7 @@ def _table_parts(df: DataFrame, cases: list, tables: TableSet) -> tuple[list[_Pa
     columns = {c.upper(): c for c in df.columns}
     bad: list[str] = []
     fused_items = []  # (case_id, aggregate column, kind)
+    rules = []  # (case_id, predicate)
     parts: list[_Part] = []
     for c in cases:
         cols = [x.strip().upper() for x in (c["column_names"] or "").split(",")]
@@ -65,17 +67,17 @@ def _table_parts(df: DataFrame, cases: list, tables: TableSet) -> tuple[list[_Pa
         if kind == COMPLETENESS:
             fused_items.append((c["case_id"], F.count_if(F.col(f"`{phys[0]}`").isNull()), kind))
         elif kind == BUSINESS_RULE:
-            pred = checks.RulePredicate(c["case_id"], phys[0], c["t_rule_sql"])
-            expr = checks.analyse_predicate(df, pred)
-            if expr is None:
-                bad.append(c["case_id"])
-            else:
-                fused_items.append((c["case_id"], F.count_if(expr), kind))
+            rules.append((c["case_id"], checks.RulePredicate(c["case_id"], phys[0], c["t_rule_sql"])))
         elif kind == UNIQUENESS:
             u = checks.uniqueness(df, phys)
             parts.append(_Part([c["case_id"]], _measure_rows(u, [(c["case_id"], F.col("duplicate_percent"))])))
         elif kind == INTEGRITY:
             parts.append(_integrity_part(df, phys, c, tables))
+    for (cid, _), expr in zip(rules, checks.analyse_predicates(df, [p for _, p in rules])):
+        if expr is None:
+            bad.append(cid)
+        else:
+            fused_items.append((cid, F.count_if(expr), BUSINESS_RULE))
     if fused_items:
         aggs = [F.count(F.lit(1)).alias("_total")] + [a.alias(f"m{i}") for i, (_, a, _) in enumerate(fused_items)]
         wide = df.alias("t").agg(*aggs)
@@ -166,7 +168,10 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
     cases are reported as ERROR with their reason and the others still run.
     """
     spark = selected.sparkSession
-    triaged = triage_cases(selected)
+    # The selection is read three times below (fatal check, definitions,
+    # final join): compute it once and cut its lineage.
+    ensure_rdd_checkpoint_dir(spark)
+    triaged = triage_cases(selected).checkpoint(eager=True)
     if on_fatal == "abort":
         fatal = triaged.where(F.col("disposition") == "fatal").select("case_id", "reason").limit(5).collect()
         if fatal:

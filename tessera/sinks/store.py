@@ -27,6 +27,19 @@ from pyspark.sql import functions as F
 
 HISTORY = "result_history"
 LOG_SCHEMA = "version_path string, committed_at timestamp_ntz, n_rows bigint, tag string"
+HISTORY_SCHEMA = "case_id string, executed_at timestamp_ntz, value double, status string"
+
+# Schemas of the registries, used when a warehouse starts empty.
+REGISTRY_SCHEMAS = {
+    "metrics": "metric_id string, name string, code string, description string, formula string, "
+               "updated_at timestamp_ntz",
+    "model_versions": "version_id bigint, project string, version string, repo_url string, repo_tag string, "
+                      "target_schema string, created_at timestamp_ntz",
+    "test_cases": "case_id string, name string, source_id int, table_name string, column_names string, "
+                  "metric_id string, origin string, description string, weight double, frequency string, "
+                  "low double, high double, created_on date, updated_on date, valid_from date, valid_until date, "
+                  "version_id bigint, kind string, ref_table string, ref_column string, rule_sql string",
+}
 
 
 class Warehouse:
@@ -68,9 +81,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The registry table: base snapshot plus every committed append."""
         base = self.base_table(name)
-        schema = base.schema if base is not None else None
+        schema = base.schema if base is not None else REGISTRY_SCHEMAS.get(name)
         appended = self._exists(self._table_dir(name), schema)
         if base is None and appended is None:
+            if name in REGISTRY_SCHEMAS:
+                return self.spark.createDataFrame([], REGISTRY_SCHEMAS[name])
             raise FileNotFoundError(f"no table {name!r} in {self.root}")
         if base is None:
             return appended
@@ -85,8 +100,11 @@ class Warehouse:
         when the registry grows afterwards.
         """
         base = self.base_table(name)
-        if base is not None:
-            rows = rows.select(*[F.col(c).cast(base.schema[c].dataType) for c in base.columns])
+        target = base.schema if base is not None else None
+        if target is None and name in REGISTRY_SCHEMAS:
+            target = self.spark.createDataFrame([], REGISTRY_SCHEMAS[name]).schema
+        if target is not None:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
         path = f"{self._table_dir(name)}/batch-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -110,7 +128,7 @@ class Warehouse:
             return self.spark.read.parquet(path)
         base = self.base_table(HISTORY)
         if base is None:
-            raise FileNotFoundError(f"no result history in {self.root}")
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return base
 
     def committed_tags(self) -> set[str]:
