@@ -191,28 +191,53 @@ def threshold_verdict_history(history: DataFrame, test_cases: DataFrame) -> Data
 
 
 def suggest_bounds(history: DataFrame, min_values: int = 20, low_q: float = 0.01,
-                   high_q: float = 0.99) -> DataFrame:
+                   high_q: float = 0.99, n_buckets: int = 100) -> DataFrame:
     """Nearest-rank percentile bounds per case from its judged, finite measurements.
 
     Values come from distinct (executed_at, value, status) rows with status
     OK or KO and a non-NULL, non-NaN value.  Cases with fewer than
-    ``min_values`` values get no row.  The k-th smallest value is found from
-    per-value counts (combined map-side) and their running total.
+    ``min_values`` values get no row.  ``low`` is the ceil(low_q * n)-th
+    smallest value and ``high`` the ceil(high_q * n)-th.
+
+    The ranks are exact but never need all values of a case in one task:
+    approximate cut points split each case's values into about ``n_buckets``
+    value ranges, a count per (case, range) locates the range that holds each
+    wanted rank, and only the values of that one range are ranked.
     """
     vals = (history.where(F.col("status").isin(OK, KO) & F.col("value").isNotNull() & ~F.isnan("value"))
-            .select("case_id", "executed_at", "value", "status").distinct())
-    counts = vals.groupBy("case_id", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("case_id").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = Window.partitionBy("case_id")
-    ranked = counts.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(totals))
-    ranked = ranked.where(F.col("n") >= min_values)
-    k_low = F.ceil(F.col("n") * F.lit(low_q))
-    k_high = F.ceil(F.col("n") * F.lit(high_q))
-    return (ranked.groupBy("case_id")
-            .agg(F.first("n").alias("n_values"),
-                 F.min(F.when(F.col("cum") >= k_low, F.col("value"))).alias("low"),
-                 F.min(F.when(F.col("cum") >= k_high, F.col("value"))).alias("high"))
-            .select("case_id", F.col("n_values").cast("bigint"), "low", "high"))
+            .select("case_id", "executed_at", "value", "status").distinct()
+            .select("case_id", "value"))
+    qs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = (vals.groupBy("case_id")
+            .agg(F.percentile_approx("value", qs, 10 * n_buckets).alias("cuts"),
+                 F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= min_values)
+            .select("case_id", "n", F.array_distinct("cuts").alias("cuts"),
+                    F.ceil(F.col("n") * F.lit(low_q)).alias("k_low"),
+                    F.ceil(F.col("n") * F.lit(high_q)).alias("k_high")))
+    # bucket b holds values v with cuts[b-1] < v <= cuts[b] (b counted from 0)
+    bucketed = vals.join(cuts, "case_id").withColumn(
+        "b", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+    per_bucket = bucketed.groupBy("case_id", "b").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("case_id").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (per_bucket.withColumn("upto", F.sum("c").over(w))
+             .withColumn("before", F.col("upto") - F.col("c"))
+             .join(cuts.select("case_id", "k_low", "k_high"), "case_id"))
+    targets = (spans.where((F.col("k_low") > F.col("before")) & (F.col("k_low") <= F.col("upto")))
+               .select("case_id", "b", F.lit("low").alias("which"), (F.col("k_low") - F.col("before")).alias("r"))
+               .unionByName(
+                   spans.where((F.col("k_high") > F.col("before")) & (F.col("k_high") <= F.col("upto")))
+                   .select("case_id", "b", F.lit("high").alias("which"),
+                           (F.col("k_high") - F.col("before")).alias("r"))))
+    inside = bucketed.join(targets.select("case_id", "b").distinct(), ["case_id", "b"], "left_semi")
+    wr = Window.partitionBy("case_id", "b").orderBy("value")
+    ranked = inside.withColumn("rn", F.row_number().over(wr))
+    picked = ranked.join(targets, ["case_id", "b"]).where(F.col("rn") == F.col("r"))
+    out = picked.groupBy("case_id").agg(
+        F.max(F.when(F.col("which") == "low", F.col("value"))).alias("low"),
+        F.max(F.when(F.col("which") == "high", F.col("value"))).alias("high"))
+    return (out.join(cuts.select("case_id", "n"), "case_id")
+            .select("case_id", F.col("n").cast("bigint").alias("n_values"), "low", "high"))
 
 
 def nearest_rank(n: int, q: float) -> int:

@@ -221,3 +221,27 @@ def test_report_checks(spark, report_rows):
     assert got[(1, 5)] == ("TC_f", "ERROR", None)
     best = reports.consolidate_results(reports.normalized_checks(report_rows)).where("report_id = 7").collect()
     assert [(r["status"], r["value"]) for r in best] == [("OK", 0.0)]
+
+
+def test_suggested_bounds_match_nearest_rank_with_ties(spark):
+    import math
+    import random
+    from tessera.operators import history as hist
+    rng = random.Random(3)
+    rows = []
+    start = dt.datetime(2026, 1, 1)
+    for c in range(30):
+        n = rng.choice([5, 19, 20, 57, 300, 1200])
+        for k in range(n):
+            v = float(rng.choice([0, 0, 1, 2.5, -3]) if c % 3 == 0 else round(rng.gauss(0, 10), 1))
+            rows.append((f"TC_{c}", start + dt.timedelta(minutes=k), v, rng.choice(["OK", "KO", "ERROR"])))
+    # made-up history with heavy ties, negative values and unjudged runs
+    history = spark.createDataFrame(rows, "case_id string, executed_at timestamp_ntz, value double, status string")
+    got = {r["case_id"]: (r["n_values"], r["low"], r["high"]) for r in hist.suggest_bounds(history).collect()}
+    want = {}
+    for c in {r[0] for r in rows}:
+        vals = sorted({(r[1], r[2], r[3]) for r in rows if r[0] == c and r[3] in ("OK", "KO")})
+        v = sorted(x[1] for x in vals)
+        if len(v) >= 20:
+            want[c] = (len(v), v[math.ceil(0.01 * len(v)) - 1], v[math.ceil(0.99 * len(v)) - 1])
+    assert got == want
