@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.outcomes import KO, OK
 from tessera.operators.history import registry_view, runs
-from tessera.operators.sequences import running_sums, with_previous
+from tessera.operators.sequences import sequence_context
+from tessera.session import ensure_rdd_checkpoint_dir
 
 MAD_TO_SIGMA = 1.4826
 ANOMALY_THRESHOLD = 3.5
@@ -73,8 +74,7 @@ def failure_features(history: DataFrame, test_cases: DataFrame) -> DataFrame:
     """
     r = runs(history).where(F.col("status").isin(OK, KO))
     r = r.withColumn("is_ko", (F.col("status") == KO).cast("int")).withColumn("one", F.lit(1))
-    r = with_previous(r, "case_id", "executed_at", ["status"])
-    r = running_sums(r, "case_id", "executed_at", ["is_ko", "one"], exclusive=True)
+    r = sequence_context(r, "case_id", "executed_at", prev=["status"], sums=["is_ko", "one"], exclusive_sums=True)
     reg = registry_view(test_cases).select("case_id", "kind", "weight", "low", "high")
     j = r.join(reg, "case_id", "left")
     return j.select(
@@ -130,7 +130,9 @@ def predict_next_failure(history: DataFrame, test_cases: DataFrame) -> DataFrame
     The model is trained on every judged run; each case is then scored with
     features describing all of its judged runs so far.
     """
-    feats = failure_features(history, test_cases)
+    # Every pipeline stage scans the features; compute them once.
+    ensure_rdd_checkpoint_dir(history.sparkSession)
+    feats = failure_features(history, test_cases).checkpoint(eager=True)
     model = fit_failure_model(feats)
     r = runs(history).where(F.col("status").isin(OK, KO))
     per_case = (r.groupBy("case_id")

@@ -19,41 +19,71 @@ def time_bucket(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
-def with_previous(runs: DataFrame, key: str, ts: str, cols) -> DataFrame:
-    """Add ``prev_<ts>`` and ``prev_<col>`` for each column: the key's previous run.
+def sequence_context(runs: DataFrame, key: str, ts: str, prev=(), sums=(), maxes=(),
+                     exclusive_sums: bool = False) -> DataFrame:
+    """Add the key's previous run and running aggregates in one pass.
+
+    - ``prev``: columns of the previous run, as ``prev_<col>``, plus
+      ``prev_<ts>`` (NULL for a key's first run);
+    - ``sums``: ``cum_<col>``, the sum over the key's runs up to this one
+      (earlier runs only with ``exclusive_sums``);
+    - ``maxes``: ``max_<col>``, the greatest non-NULL value up to this one.
 
-    ``runs`` must hold one row per (key, ts).  The first run of a key gets
-    NULLs.
+    ``runs`` must hold one row per (key, ts).  One window sorted by
+    (key, bucket, ts), one per-bucket summary and one join.
     """
-    cols = list(cols)
+    prev, sums, maxes = list(prev), list(sums), list(maxes)
     b = "_bucket"
     df = runs.withColumn(b, time_bucket(ts))
     w = Window.partitionBy(key, b).orderBy(ts)
-    local = df.withColumn("_lp", F.lag(F.struct(F.col(ts).alias("t"), *[F.col(c) for c in cols])).over(w))
-    last = (df.groupBy(key, b)
-            .agg(F.max_by(F.struct(F.col(ts).alias("t"), *[F.col(c) for c in cols]), F.col(ts)).alias("_last")))
+    w_sum = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive_sums else Window.currentRow)
+    w_max = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_struct = F.struct(F.col(ts).alias("t"), *[F.col(c) for c in prev])
+    local = df
+    if prev:
+        local = local.withColumn("_lp", F.lag(prev_struct).over(w))
+    for c in sums:
+        local = local.withColumn(f"_ls_{c}", F.coalesce(F.sum(c).over(w_sum), F.lit(0)))
+    for c in maxes:
+        local = local.withColumn(f"_lm_{c}", F.max(c).over(w_max))
+    aggs = []
+    if prev:
+        aggs.append(F.max_by(prev_struct, F.col(ts)).alias("_last"))
+    aggs += [F.sum(c).alias(f"_bs_{c}") for c in sums] + [F.max(c).alias(f"_bm_{c}") for c in maxes]
+    summary = df.groupBy(key, b).agg(*aggs)
     ws = Window.partitionBy(key).orderBy(b)
-    carry = last.withColumn("_carry", F.lag("_last").over(ws)).select(key, b, "_carry")
-    joined = local.join(carry, [key, b], "left")
-    prev = F.coalesce(F.col("_lp"), F.col("_carry"))
-    out = joined.withColumn("_prev", prev)
-    out = out.withColumn(f"prev_{ts}", F.col("_prev.t"))
-    for c in cols:
-        out = out.withColumn(f"prev_{c}", F.col(f"_prev.{c}"))
-    return out.drop("_lp", "_carry", "_prev", b)
+    ws_before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = []
+    if prev:
+        carry_cols.append(F.lag("_last").over(ws).alias("_cp"))
+    carry_cols += [F.coalesce(F.sum(f"_bs_{c}").over(ws_before), F.lit(0)).alias(f"_cs_{c}") for c in sums]
+    carry_cols += [F.max(f"_bm_{c}").over(ws_before).alias(f"_cm_{c}") for c in maxes]
+    carry = summary.select(key, b, *carry_cols)
+    out = local.join(carry, [key, b], "left")
+    drop = [b]
+    if prev:
+        out = out.withColumn("_prev", F.coalesce(F.col("_lp"), F.col("_cp")))
+        out = out.withColumn(f"prev_{ts}", F.col("_prev.t"))
+        for c in prev:
+            out = out.withColumn(f"prev_{c}", F.col(f"_prev.{c}"))
+        drop += ["_lp", "_cp", "_prev"]
+    for c in sums:
+        out = out.withColumn(f"cum_{c}", F.col(f"_ls_{c}") + F.coalesce(F.col(f"_cs_{c}"), F.lit(0)))
+        drop += [f"_ls_{c}", f"_cs_{c}"]
+    for c in maxes:
+        out = out.withColumn(f"max_{c}", F.greatest(F.col(f"_lm_{c}"), F.col(f"_cm_{c}")))
+        drop += [f"_lm_{c}", f"_cm_{c}"]
+    return out.drop(*drop)
+
+
+def with_previous(runs: DataFrame, key: str, ts: str, cols) -> DataFrame:
+    """Add ``prev_<ts>`` and ``prev_<col>`` for each column: the key's previous run."""
+    return sequence_context(runs, key, ts, prev=cols)
 
 
 def running_max(runs: DataFrame, key: str, ts: str, col: str, out: str) -> DataFrame:
     """Add ``out``: the greatest non-NULL ``col`` over the key's runs up to this one."""
-    b = "_bucket"
-    df = runs.withColumn(b, time_bucket(ts))
-    w = Window.partitionBy(key, b).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local", F.max(col).over(w))
-    per_bucket = df.groupBy(key, b).agg(F.max(col).alias("_bmax"))
-    ws = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("_carry", F.max("_bmax").over(ws)).select(key, b, "_carry")
-    joined = local.join(carry, [key, b], "left")
-    return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", b)
+    return sequence_context(runs, key, ts, maxes=[col]).withColumnRenamed(f"max_{col}", out)
 
 
 def running_sums(runs: DataFrame, key: str, ts: str, cols, exclusive: bool = False) -> DataFrame:
@@ -61,19 +91,4 @@ def running_sums(runs: DataFrame, key: str, ts: str, cols, exclusive: bool = Fal
 
     With ``exclusive`` the current run is left out (sums over earlier runs).
     """
-    cols = list(cols)
-    b = "_bucket"
-    df = runs.withColumn(b, time_bucket(ts))
-    end = -1 if exclusive else Window.currentRow
-    w = Window.partitionBy(key, b).orderBy(ts).rowsBetween(Window.unboundedPreceding, end)
-    local = df
-    for c in cols:
-        local = local.withColumn(f"_l_{c}", F.coalesce(F.sum(c).over(w), F.lit(0)))
-    per_bucket = df.groupBy(key, b).agg(*[F.sum(c).alias(f"_b_{c}") for c in cols])
-    ws = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(key, b, *[F.coalesce(F.sum(f"_b_{c}").over(ws), F.lit(0)).alias(f"_c_{c}")
-                                        for c in cols])
-    joined = local.join(carry, [key, b], "left")
-    for c in cols:
-        joined = joined.withColumn(f"cum_{c}", F.col(f"_l_{c}") + F.coalesce(F.col(f"_c_{c}"), F.lit(0)))
-    return joined.drop(*[f"_l_{c}" for c in cols], *[f"_c_{c}" for c in cols], b)
+    return sequence_context(runs, key, ts, sums=cols, exclusive_sums=exclusive)
