@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.names import HOME_SCHEMA
-from tessera.jobs.cases import AS_OF
+from tessera.jobs.cases import AS_OF, METRIC_KINDS_SQL
 from tessera.operators import history as hist
 from tessera.operators import selection
 from tessera.sources.tables import read_table
@@ -64,6 +64,16 @@ def suggest_bounds_from_history(spark: SparkSession, data_dir: str) -> DataFrame
     return hist.suggest_bounds(_t(spark, data_dir, "result_history"))
 
 
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend of stored outcomes: results and cases per UTC day and status."""
+    return hist.daily_status_counts(_t(spark, data_dir, "result_history"))
+
+
+def metric_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cases and tables use each metric; metrics cases name but nobody registered."""
+    return hist.metric_usage(_t(spark, data_dir, "metrics"), _t(spark, data_dir, "test_cases"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same history questions over views named after
 # the tables, used to cross-check the jobs above on another engine.
@@ -147,3 +157,17 @@ WITH v AS (SELECT DISTINCT case_id, executed_at, value, status FROM result_histo
 SELECT case_id, n AS n_values, max(value) FILTER (WHERE rn = ceil(0.01 * n)) AS low,
        max(value) FILTER (WHERE rn = ceil(0.99 * n)) AS high
 FROM o WHERE n >= 20 GROUP BY case_id, n"""
+
+DAILY_STATUS_COUNTS_SQL = """
+SELECT CAST(executed_at AS DATE) AS day, status, count(*) AS n_results, count(DISTINCT case_id) AS n_cases
+FROM result_history GROUP BY CAST(executed_at AS DATE), status"""
+
+METRIC_USAGE_SQL = f"""
+WITH m AS ({METRIC_KINDS_SQL}),
+     u AS (SELECT metric_id, count(DISTINCT case_id) AS n_cases,
+                  count(DISTINCT upper(regexp_replace(table_name, '^\\s+|\\s+$', '', 'g'))) AS n_tables,
+                  max(created_on) AS last_created_on
+           FROM test_cases GROUP BY metric_id)
+SELECT coalesce(m.metric_id, u.metric_id) AS metric_id, m.kind, m.metric_id IS NOT NULL AS registered,
+       coalesce(u.n_cases, 0) AS n_cases, coalesce(u.n_tables, 0) AS n_tables, u.last_created_on
+FROM m FULL OUTER JOIN u ON m.metric_id = u.metric_id"""

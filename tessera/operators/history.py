@@ -12,7 +12,6 @@ history is never processed by a single task.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,6 +239,27 @@ def suggest_bounds(history: DataFrame, min_values: int = 20, low_q: float = 0.01
             .select("case_id", F.col("n").cast("bigint").alias("n_values"), "low", "high"))
 
 
-def nearest_rank(n: int, q: float) -> int:
-    """1-based nearest rank of quantile ``q`` among ``n`` values."""
-    return max(1, math.ceil(q * n))
+def daily_status_counts(history: DataFrame) -> DataFrame:
+    """Per UTC day and status: stored results (duplicates included) and distinct cases."""
+    return (history.groupBy(F.to_date("executed_at").alias("day"), "status")
+            .agg(F.count(F.lit(1)).alias("n_results"), F.count_distinct("case_id").alias("n_cases"))
+            .select("day", "status", F.col("n_results").cast("bigint"), F.col("n_cases").cast("bigint")))
+
+
+def metric_usage(metrics: DataFrame, test_cases: DataFrame) -> DataFrame:
+    """How the registry uses each metric, including metrics cases name but nobody registered.
+
+    One row per metric id found in either table: its classified kind (NULL
+    when unregistered), whether it is registered, the number of distinct
+    cases and of distinct (normalised) tables using it, and the latest
+    registration date.
+    """
+    m = metrics.select("metric_id", classify_kind("name", "code").alias("kind"), F.lit(True).alias("registered"))
+    used = (test_cases.groupBy("metric_id")
+            .agg(F.count_distinct("case_id").alias("n_cases"),
+                 F.count_distinct(norm("table_name")).alias("n_tables"),
+                 F.max("created_on").alias("last_created_on")))
+    j = m.join(used, "metric_id", "full_outer")
+    return j.select("metric_id", "kind", F.coalesce("registered", F.lit(False)).alias("registered"),
+                    F.coalesce("n_cases", F.lit(0)).cast("bigint").alias("n_cases"),
+                    F.coalesce("n_tables", F.lit(0)).cast("bigint").alias("n_tables"), "last_created_on")

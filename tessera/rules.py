@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from tessera.functions.names import HOME_SCHEMA
-
 
 @dataclass(frozen=True)
 class ShippedRule:
@@ -53,5 +51,3 @@ def predicate_sql(rule: ShippedRule) -> str:
     """The rule's predicate with its target column substituted."""
     return rule.rule_sql.replace("{column}", f"`{rule.column}`")
 
-
-__all__ = ["ShippedRule", "SHIPPED_RULES", "SALES_RULES", "RULES_BY_ID", "predicate_sql", "HOME_SCHEMA"]

@@ -28,6 +28,8 @@ CASES = [
     (history.history_registry_mismatch, history.REGISTRY_MISMATCH_SQL),
     (history.threshold_verdict_history, history.THRESHOLD_VERDICT_SQL),
     (history.suggest_bounds_from_history, history.SUGGESTED_BOUNDS_SQL),
+    (history.daily_status_counts, history.DAILY_STATUS_COUNTS_SQL),
+    (history.metric_usage, history.METRIC_USAGE_SQL),
 ]
 
 
