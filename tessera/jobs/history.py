@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.names import HOME_SCHEMA
-from tessera.jobs.cases import AS_OF, METRIC_KINDS_SQL
+from tessera.jobs.cases import AS_OF, LATEST_CASES_SQL, METRIC_KINDS_SQL
 from tessera.operators import history as hist
 from tessera.operators import selection
 from tessera.sources.tables import read_table
@@ -171,3 +171,31 @@ WITH m AS ({METRIC_KINDS_SQL}),
 SELECT coalesce(m.metric_id, u.metric_id) AS metric_id, m.kind, m.metric_id IS NOT NULL AS registered,
        coalesce(u.n_cases, 0) AS n_cases, coalesce(u.n_tables, 0) AS n_tables, u.last_created_on
 FROM m FULL OUTER JOIN u ON m.metric_id = u.metric_id"""
+
+CASE_HEALTH_SQL = f"""
+WITH l AS (SELECT case_id, first(status ORDER BY executed_at DESC) AS status FROM {_RUNS} GROUP BY case_id),
+     r AS (SELECT case_id,
+                  first(upper(regexp_replace(table_name, '^\\s+|\\s+$', '', 'g'))
+                        ORDER BY created_on DESC NULLS LAST, version_id DESC NULLS LAST) AS table_name,
+                  first(kind ORDER BY created_on DESC NULLS LAST, version_id DESC NULLS LAST) AS kind,
+                  first(metric_id ORDER BY created_on DESC NULLS LAST, version_id DESC NULLS LAST) AS metric_id
+           FROM test_cases GROUP BY case_id),
+     k AS (SELECT r.case_id, r.table_name, coalesce(r.kind, m.kind) AS kind
+           FROM r LEFT JOIN ({METRIC_KINDS_SQL}) m ON m.metric_id = r.metric_id)
+SELECT coalesce(k.table_name, 'UNKNOWN') AS table_name,
+       CASE WHEN k.case_id IS NULL THEN 'UNKNOWN' ELSE k.kind END AS kind,
+       count(*) AS n_cases, count(*) FILTER (WHERE l.status = 'OK') AS n_ok,
+       count(*) FILTER (WHERE l.status = 'KO') AS n_ko,
+       count(*) FILTER (WHERE l.status = 'NOT_EVALUATED') AS n_not_evaluated,
+       count(*) FILTER (WHERE l.status = 'ERROR') AS n_error
+FROM l LEFT JOIN k USING (case_id)
+GROUP BY 1, 2"""
+
+STALE_CASES_SQL = f"""
+WITH c AS (SELECT DISTINCT case_id FROM ({LATEST_CASES_SQL}))
+SELECT c.case_id, max(h.executed_at) FILTER (WHERE h.executed_at < TIMESTAMP '2026-07-01 00:00:00')
+         AS last_executed_at
+FROM c LEFT JOIN result_history h ON h.case_id = c.case_id
+GROUP BY c.case_id
+HAVING count(h.case_id) FILTER (WHERE h.executed_at >= TIMESTAMP '2026-06-01 00:00:00'
+                                  AND h.executed_at < TIMESTAMP '2026-07-01 00:00:00') = 0"""

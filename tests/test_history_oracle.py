@@ -30,6 +30,8 @@ CASES = [
     (history.suggest_bounds_from_history, history.SUGGESTED_BOUNDS_SQL),
     (history.daily_status_counts, history.DAILY_STATUS_COUNTS_SQL),
     (history.metric_usage, history.METRIC_USAGE_SQL),
+    (history.case_health_by_table, history.CASE_HEALTH_SQL),
+    (history.stale_cases, history.STALE_CASES_SQL),
 ]
 
 
