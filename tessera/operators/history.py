@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.kinds import classify_kind
 from tessera.functions.names import norm
 from tessera.functions.outcomes import KO, OK, status_rank
+from tessera.functions.times import ntz_lit
 from tessera.operators.sequences import running_max, with_previous
 
 
@@ -135,9 +136,9 @@ def longest_failure_streak(history: DataFrame) -> DataFrame:
     r = r.withColumn("_start_at", F.when(start, F.col("executed_at")))
     r = running_max(r, "case_id", "executed_at", "_start_at", "streak_start")
     streaks = (r.where(ko).groupBy("case_id", "streak_start").agg(F.count(F.lit(1)).alias("n")))
-    best = F.struct(F.col("n").alias("n"), (-F.unix_micros(F.col("streak_start").cast("timestamp"))).alias("t"))
+    best = F.struct((-F.col("n")).alias("n"), F.col("streak_start").alias("t"))
     return (streaks.groupBy("case_id")
-            .agg(F.max_by(F.struct("n", "streak_start"), best).alias("_s"))
+            .agg(F.min_by(F.struct("n", "streak_start"), best).alias("_s"))
             .select("case_id", F.col("_s.n").cast("bigint").alias("longest"),
                     F.col("_s.streak_start").alias("streak_start")))
 
@@ -147,10 +148,10 @@ def stale_cases(latest: DataFrame, history: DataFrame, as_of, days: int = 30) ->
     as_of_ts = _dt.datetime.combine(as_of, _dt.time()) if isinstance(as_of, _dt.date) and \
         not isinstance(as_of, _dt.datetime) else as_of
     since = as_of_ts - _dt.timedelta(days=days)
-    before = history.where(F.col("executed_at") < F.lit(as_of_ts).cast("timestamp_ntz"))
+    before = history.where(F.col("executed_at") < ntz_lit(as_of_ts))
     per_case = (before.groupBy("case_id")
                 .agg(F.max("executed_at").alias("last_executed_at"),
-                     F.count_if(F.col("executed_at") >= F.lit(since).cast("timestamp_ntz")).alias("_recent")))
+                     F.count_if(F.col("executed_at") >= ntz_lit(since)).alias("_recent")))
     ids = latest.select("case_id").distinct()
     j = ids.join(per_case, "case_id", "left")
     return (j.where(F.coalesce(F.col("_recent"), F.lit(0)) == 0)

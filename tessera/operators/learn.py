@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.outcomes import KO, OK
+from tessera.functions.times import EPOCH, micros_between
 from tessera.operators.history import registry_view, runs
 from tessera.operators.sequences import sequence_context
 from tessera.session import ensure_rdd_checkpoint_dir
@@ -109,9 +110,8 @@ def evaluate_failure_model(features: DataFrame, split_quantile: float = 0.8) ->
     Returns held-out AUC, accuracy, Brier score (mean squared error of the
     predicted probability), the failure base rate and the test size.
     """
-    cut = features.select(F.percentile_approx(F.unix_micros(F.col("executed_at").cast("timestamp")),
-                                              split_quantile, 10000)).first()[0]
-    ts = F.unix_micros(F.col("executed_at").cast("timestamp"))
+    ts = micros_between(F.lit(EPOCH).cast("timestamp_ntz"), F.col("executed_at"))
+    cut = features.select(F.percentile_approx(ts, split_quantile, 10000)).first()[0]
     train, test = features.where(ts <= cut), features.where(ts > cut)
     model = fit_failure_model(train)
     scored = model.transform(test)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.kinds import BUSINESS_RULE, COMPLETENESS, DOCUMENTATION, INTEGRITY, UNIQUENESS
 from tessera.functions.outcomes import ERROR, NOT_EVALUATED, verdict
+from tessera.functions.times import ntz_lit
 from tessera.operators import checks
 from tessera.operators.selection import triage_cases
 from tessera.session import ensure_rdd_checkpoint_dir
@@ -213,4 +214,4 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
               .otherwise(verdict(F.col("value"), F.col("low"), F.col("high"))))
     reason = F.when(~runnable, F.col("reason")).when(~ok, F.lit(NOT_EVALUABLE))
     return joined.select("case_id", "kind", value.alias("value"), "low", "high", status.alias("status"),
-                         reason.alias("reason"), F.lit(executed_at).cast("timestamp_ntz").alias("executed_at"))
+                         reason.alias("reason"), ntz_lit(executed_at).alias("executed_at"))

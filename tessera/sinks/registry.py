@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.outcomes import status_rank
+from tessera.functions.times import ntz_lit
 from tessera.operators.generate import RULE_CODE, RULE_METRIC_PREFIX, rule_cases
 from tessera.sinks.store import Warehouse
 
@@ -64,7 +65,7 @@ def register_versions(wh: Warehouse, wanted, now) -> DataFrame:
     new_rows = resolved.where("created").select(
         "version_id", "project", "version", F.lit(None).cast("string").alias("repo_url"),
         F.lit(None).cast("string").alias("repo_tag"), "target_schema",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz_lit(now).alias("created_at"))
     wh.append("model_versions", new_rows)
     return resolved.drop("ord")
 
@@ -94,7 +95,7 @@ def new_rule_metrics(metrics: DataFrame, rules: DataFrame, model_columns: DataFr
         F.lit(RULE_CODE).alias("code"),
         F.col("description"),
         F.nullif(F.col("formula"), F.lit("")).alias("formula"),
-        F.lit(now).cast("timestamp_ntz").alias("updated_at"))
+        ntz_lit(now).alias("updated_at"))
     return rows.join(metrics.select("metric_id"), "metric_id", "left_anti")
 
 

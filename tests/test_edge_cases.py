@@ -245,3 +245,18 @@ def test_suggested_bounds_match_nearest_rank_with_ties(spark):
         if len(v) >= 20:
             want[c] = (len(v), v[math.ceil(0.01 * len(v)) - 1], v[math.ceil(0.99 * len(v)) - 1])
     assert got == want
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_report_times_do_not_depend_on_session_zone(spark, report_rows, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = {r["report_id"]: r["scan_time"] for r in reports.scan_timestamp(report_rows).collect()}
+        lag = reports.report_arrival_lag(report_rows).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert got == {1: want, 2: want, 3: want, 4: want, 5: want, 7: dt.datetime(2024, 2, 1)}
+    assert [(r["scan_day"], r["n_reports"], r["max_lag_seconds"]) for r in lag] == \
+        [(dt.date(2024, 1, 2), 5, (dt.datetime(2024, 2, 1) - want).days * 86400 + 20 * 3600 + 55 * 60 + 55)]
