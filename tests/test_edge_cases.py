@@ -260,3 +260,21 @@ def test_report_times_do_not_depend_on_session_zone(spark, report_rows, zone):
     assert got == {1: want, 2: want, 3: want, 4: want, 5: want, 7: dt.datetime(2024, 2, 1)}
     assert [(r["scan_day"], r["n_reports"], r["max_lag_seconds"]) for r in lag] == \
         [(dt.date(2024, 1, 2), 5, (dt.datetime(2024, 2, 1) - want).days * 86400 + 20 * 3600 + 55 * 60 + 55)]
+
+
+def test_reports_read_from_a_folder_of_files(spark):
+    import os
+    import tempfile
+    from tessera.sources.reports import load_report_files, read_scan_reports
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up report files: two valid, one truncated
+    bodies = {"a.json": '{"checks": [{"name": "x", "outcome": "pass"}, {"name": "y"}]}',
+              "b.json": '{"checks": [{"name": "z", "attributes": {"TST_IDF": "TC_1", "k": 2}}]}',
+              "c.json": '{"checks": [{"name": '}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    raw = load_report_files(spark, folder)
+    assert raw.count() == 3 and raw.select("report_id").distinct().count() == 3
+    got = sorted((r["name"], r["n_attributes"]) for r in read_scan_reports(raw).collect())
+    assert got == [("x", 0), ("y", 0), ("z", 2)]
