@@ -319,3 +319,54 @@ WITH r AS ({DOCUMENTATION_RATIO_SQL})
 SELECT schema_name, table_name, count(*) AS n_columns, count(*) FILTER (WHERE ratio > 0) AS n_undocumented,
        count(*) FILTER (WHERE ratio > 0) / count(*) AS share
 FROM r GROUP BY ROLLUP (schema_name, table_name)"""
+
+_SORTED_KEY_COLS = ("array_to_string(list_sort(list_transform(string_split(column_names, ','), "
+                    f"lambda x: {_norm_sql('x')})), ',')")
+
+GENERATED_CASES_SQL = f"""
+WITH k AS {_PER_KIND},
+     d AS {_DECLARED},
+     r AS (SELECT DISTINCT {_norm_sql('child_schema')} AS cs, {_norm_sql('child_table')} AS ct,
+                  list_transform(child_columns, lambda x: {_norm_sql('x')}) AS cc,
+                  {_norm_sql('parent_schema')} AS ps, {_norm_sql('parent_table')} AS pt,
+                  list_transform(parent_columns, lambda x: {_norm_sql('x')}) AS pc FROM model_refs),
+     sides AS (SELECT cs AS s, ct AS t, cc AS cols, ps || '.' || pt AS ref_table, pc AS refs, 0 AS o2 FROM r
+               UNION SELECT ps, pt, pc, cs || '.' || ct, cc, 1 FROM r),
+     tg AS (SELECT rule_id, unnest(targets) AS tg, unnest(range(len(targets))) AS target_pos FROM rules),
+     u AS (
+       SELECT 'COMPLETUDE' AS kind, d.s, d.t, d.c AS column_names, k.metric_id, k.code,
+              0.0 AS low, 0.0 AS high, NULL AS ref_table, NULL AS ref_column, NULL AS rule_sql, NULL AS target,
+              0 AS o1, 0 AS o2, '' AS o3
+       FROM d JOIN k ON k.kind = 'COMPLETUDE' WHERE d.pk OR d.nn
+       UNION ALL
+       SELECT 'UNICITE', d.s, d.t, string_agg(d.c, ',' ORDER BY d.o, d.c), k.metric_id, k.code,
+              0.0, 0.0, NULL, NULL, NULL, NULL, 1, 0, ''
+       FROM d JOIN k ON k.kind = 'UNICITE' WHERE d.pk GROUP BY d.s, d.t, k.metric_id, k.code
+       UNION ALL
+       SELECT DISTINCT 'INTEGRITE', s, t,
+              CASE WHEN len(cols) > 0 THEN array_to_string(cols, ',') ELSE 'UNKNOWN' END, k.metric_id, k.code,
+              0.0, 0.0, ref_table, CASE WHEN len(refs) > 0 THEN refs[1] ELSE 'UNKNOWN' END, NULL,
+              ref_table || '.' || CASE WHEN len(refs) > 0 THEN refs[1] ELSE 'UNKNOWN' END, 2, o2,
+              CASE WHEN len(refs) > 0 THEN array_to_string(refs, ',') ELSE 'UNKNOWN' END
+       FROM sides JOIN k ON k.kind = 'INTEGRITE'
+       UNION ALL
+       SELECT 'TRACABILITE', d.s, d.t, d.c, k.metric_id, k.code, 0.0, 0.0, NULL, NULL, NULL, NULL, 3, 0, ''
+       FROM d JOIN k ON k.kind = 'TRACABILITE'
+       UNION ALL
+       SELECT 'VALIDATION_METIER', {_norm_sql('tg.schema_name')}, {_norm_sql('tg.table_name')},
+              {_norm_sql('tg.column_name')}, 'MET_VAL_' || upper(rule_id), 'VAL_METIER',
+              coalesce(tg.low, 0.0), coalesce(tg.high, 0.0), NULL, NULL, tg.rule_sql, upper(rule_id),
+              4, target_pos, rule_id
+       FROM tg WHERE EXISTS (SELECT 1 FROM d WHERE d.s = {_norm_sql('tg.schema_name')}
+                             AND d.t = {_norm_sql('tg.table_name')} AND d.c = {_norm_sql('tg.column_name')})),
+     keyed AS (SELECT *, s || '.' || t AS table_name,
+                      sha256(concat_ws('|', kind, s || '.' || t,
+                                       replace({_SORTED_KEY_COLS}, ' ', ''), metric_id, '1', '9',
+                                       {_norm_sql('target')})) AS h FROM u),
+     named AS (SELECT *, 'TC_' || substr(h, 1, 32) AS case_id,
+                      substr(concat_ws('-', code, s, t, replace(column_names, ',', '_'),
+                                       upper(substr(h, 1, 8)), '0'), 1, 255) AS name FROM keyed)
+SELECT case_id, name, kind, table_name, column_names, metric_id, low, high, CAST(9 AS BIGINT) AS version_id,
+       ref_table, ref_column, rule_sql
+FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY o1, o2, o3, column_names) AS rn FROM named)
+WHERE rn = 1"""

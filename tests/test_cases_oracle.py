@@ -24,6 +24,7 @@ CASES = [
     (cases.resolve_case_tables, cases.RESOLVE_CASE_TABLES_SQL),
     (cases.model_catalog_drift, cases.MODEL_CATALOG_DRIFT_SQL),
     (cases.documentation_rollup, cases.DOCUMENTATION_ROLLUP_SQL),
+    (cases.generate_cases, cases.GENERATED_CASES_SQL),
 ]
 
 
