@@ -5,10 +5,11 @@ Cases are triaged first (fatal cases abort the run, skipped ones are reported
 audited table: every completeness and business-rule case of a table is
 measured in **one** aggregation (one scan), uniqueness and integrity cases
 each take one keyed aggregation, and all documentation cases share one join
-with the catalog.  All measures are computed as one Spark job; if it fails
-at run time, each group and then each case is retried alone, so one bad case
-never stops the others.  Only case definitions and the per-case measures
-(one number each) pass through the driver.
+with the catalog, straight from the selection.  The table measures are
+computed as one Spark job; if it fails at run time, each group and then each
+case is retried alone, so one bad case never stops the others.  Only the
+definitions of table-measured cases and their measures (one number each)
+pass through the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.kinds import BUSINESS_RULE, COMPLETENESS, DOCUMENTATION, INTEGRITY, UNIQUENESS
+from tessera.functions.names import norm
 from tessera.functions.outcomes import ERROR, NOT_EVALUATED, verdict
 from tessera.functions.times import ntz_lit
 from tessera.operators import checks
@@ -116,18 +118,21 @@ def _integrity_part(df: DataFrame, phys: list[str], c, tables: TableSet) -> _Par
     return _Part([c["case_id"]], _measure_rows(m, [(c["case_id"], F.col("v"))]))
 
 
-def _documentation_part(spark, catalog: DataFrame, cases: list) -> _Part | None:
-    if not cases:
-        return None
-    rows = []
-    for c in cases:
-        parts = (c["table_name"] or "").strip().upper().split(".")
-        schema, table = (parts[-2], parts[-1]) if len(parts) >= 2 else (None, parts[0])
-        rows.append((c["case_id"], schema, table, (c["column_names"] or "").strip().upper(), float(c["high"])))
-    declared = spark.createDataFrame(
-        rows, "case_id string, schema_name string, table_name string, column_name string, high double")
-    ratio = checks.documentation_ratio(declared, catalog)
-    return _Part([c["case_id"] for c in cases], ratio.select("case_id", F.col("ratio").alias("value")))
+def _documentation_measures(triaged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Documentation ratio of every runnable documentation case, as a distributed join.
+
+    Documentation cases are one per declared column, so they are measured
+    from the selection directly (no case definition reaches the driver).
+    """
+    table = norm("table_name")
+    docs = triaged.where((F.col("disposition") == "runnable") & (F.col("kind") == DOCUMENTATION)).select(
+        "case_id",
+        F.regexp_extract(table, r"^(?:[^.]*\.)?([^.]*)\.[^.]*$", 1).alias("schema_name"),
+        F.substring_index(table, ".", -1).alias("table_name"),
+        norm("column_names").alias("column_name"),
+        F.col("high").cast("double").alias("high"))
+    ratio = checks.documentation_ratio(docs, catalog)
+    return ratio.select("case_id", F.col("ratio").alias("value"), F.lit(True).alias("evaluable"))
 
 
 def _evaluate(parts: list[_Part], spark) -> list[tuple]:
@@ -177,16 +182,14 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
         fatal = triaged.where(F.col("disposition") == "fatal").select("case_id", "reason").limit(5).collect()
         if fatal:
             raise FatalCases("fatal cases in the selection: " + ", ".join(f"{r[0]} ({r[1]})" for r in fatal))
-    defs = (triaged.where(F.col("disposition") == "runnable")
+    # Definitions of the cases measured on audited tables are needed to build
+    # their expressions; documentation cases are measured by a join instead.
+    defs = (triaged.where((F.col("disposition") == "runnable") & (F.col("kind") != DOCUMENTATION))
             .select("case_id", "kind", "table_name", "column_names", "t_ref_table", "t_ref_column",
                     "t_rule_sql", "high", "description").collect())
     by_table: dict[str, list] = {}
-    docs = []
     for c in defs:
-        if c["kind"] == DOCUMENTATION:
-            docs.append(c)
-        else:
-            by_table.setdefault((c["table_name"] or "").strip().upper(), []).append(c)
+        by_table.setdefault((c["table_name"] or "").strip().upper(), []).append(c)
     parts: list[_Part] = []
     measures: list[tuple] = []
     for name, cases in by_table.items():
@@ -197,12 +200,9 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
         table_parts, bad = _table_parts(df, cases, tables)
         parts += table_parts
         measures += [(cid, None, False) for cid in bad]
-    doc_part = _documentation_part(spark, catalog, docs)
-    if doc_part is not None:
-        parts.append(doc_part)
     measures += _evaluate(parts, spark)
-    measured = spark.createDataFrame(measures, MEASURE_SCHEMA) if measures else \
-        spark.createDataFrame([], MEASURE_SCHEMA)
+    measured = spark.createDataFrame(measures, MEASURE_SCHEMA).unionByName(
+        _documentation_measures(triaged, catalog))
     joined = triaged.select("case_id", "kind", "low", "high", "disposition", "reason").join(
         measured, "case_id", "left")
     runnable = F.col("disposition") == "runnable"
