@@ -16,20 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.history import failure_transitions
-from tessera.streaming.common import read_epochs, write_epoch
+from tessera.streaming.common import key_bucket, read_epochs, write_epoch
 
 RUN_SCHEMA = "case_id string, executed_at timestamp_ntz, value double, status string"
 ALERT_SCHEMA = "case_id string, executed_at timestamp_ntz, previous_at timestamp_ntz"
-CASES_SCHEMA = "case_id string"
+CASES_SCHEMA = "case_id string, bucket int"
+TOUCHED_SCHEMA = "case_id string, bucket int"
 
 
 def _process(batch: DataFrame, epoch_id: int, work: str) -> None:
     spark = batch.sparkSession
-    write_epoch(batch.select("case_id", "executed_at", "value", "status"), f"{work}/runs", epoch_id)
-    runs = read_epochs(spark, f"{work}/runs", RUN_SCHEMA).where(F.col("epoch") <= epoch_id).drop("epoch")
-    touched = batch.select("case_id").distinct()
+    rows = batch.select("case_id", "executed_at", "value", "status").withColumn("bucket", key_bucket("case_id"))
+    write_epoch(rows, f"{work}/runs", epoch_id, partition_by="bucket")
+    touched = batch.select("case_id").distinct().withColumn("bucket", key_bucket("case_id"))
     write_epoch(touched, f"{work}/touched", epoch_id)
-    affected = runs.join(spark.read.parquet(f"{work}/touched/epoch={epoch_id}"), "case_id", "left_semi")
+    # The run log is partitioned by key bucket: joining it with the (small)
+    # set of touched cases on (case_id, bucket) lets dynamic partition
+    # pruning read only the buckets this batch touched.
+    runs = read_epochs(spark, f"{work}/runs", RUN_SCHEMA, bucketed=True).where(F.col("epoch") <= epoch_id)
+    touched_now = read_epochs(spark, f"{work}/touched", TOUCHED_SCHEMA).where(F.col("epoch") == epoch_id)
+    affected = runs.join(touched_now.drop("epoch"), ["case_id", "bucket"], "left_semi").drop("epoch", "bucket")
     write_epoch(failure_transitions(affected), f"{work}/alerts", epoch_id)
 
 
