@@ -105,3 +105,57 @@ def test_validate_and_lag(spark, data):
     lag_rows = [(k, v[0], v[1], int(v[2])) for k, v in lags.items()]
     lcols = ["scan_day", "n_reports", "n_late", "max_lag_seconds"]
     assert rows_of(reports.report_arrival_lag(spark, d), lcols) == expected(lag_rows, lcols)
+
+
+def test_ingest_matches_a_row_by_row_merge(spark, data):
+    import math
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from tessera.plans import pipeline
+    from tessera.sinks.store import Warehouse
+    from tessera.sources.tables import read_table
+    d, rows = data
+    best = {}
+    for i, rid, pos, chk, t in m.checks(rows):
+        cid = m.case_id(chk)
+        if cid is None:
+            continue
+        st = m.status_of(chk)
+        cand = ((m.RANK[st], pos, rid), (cid, t, m.value_of(chk, st), st))
+        k = (cid, t)
+        if k not in best or cand[0] < best[k][0]:
+            best[k] = cand
+    history = pq.read_table(f"{d}/result_history.parquet").to_pylist()
+    kept = {}
+    for h in history:
+        if (h["case_id"], h["executed_at"]) in best:
+            continue
+        v = h["value"]
+        key = (h["case_id"], h["executed_at"], "NaN" if isinstance(v, float) and math.isnan(v) else v, h["status"])
+        kept[key] = key
+    want = list(kept.values()) + [c[1] for c in best.values()]
+    wh = Warehouse.over(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"), d)
+    got = pipeline.ingest_scan_reports(wh, read_table(spark, d, "scan_reports"))
+    cols = ["case_id", "executed_at", "value", "status"]
+    assert rows_of(got, cols) == expected(want, cols)
+
+
+def test_upsert_summary_matches_a_row_by_row_merge(spark, data):
+    import pyarrow.parquet as pq
+    from tessera.jobs import pipeline as jobs
+    d, rows = data
+    best = {}
+    for _, rid, pos, chk, t in m.checks(rows):
+        cid = m.case_id(chk)
+        if cid is not None:
+            best[(cid, t)] = True
+    history = pq.read_table(f"{d}/result_history.parquet").to_pylist()
+    stored_keys = {(h["case_id"], h["executed_at"]) for h in history}
+    kept = {(h["case_id"], h["executed_at"], str(h["value"]), h["status"]) for h in history
+            if (h["case_id"], h["executed_at"]) not in best}
+    n_updated = sum(1 for k in best if k in stored_keys)
+    got = jobs.upsert_results(spark, d).first()
+    assert (got["n_incoming"], got["n_updated"], got["n_inserted"]) == (len(best), n_updated, len(best) - n_updated)
+    assert got["n_history_after"] == len(kept) + len(best)
