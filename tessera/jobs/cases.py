@@ -20,7 +20,7 @@ from tessera.sources.tables import read_table
 
 AS_OF = _dt.date(2026, 7, 1)
 GENERATION_SCOPE = ("CUSTOMER_SCHEMA", "GEO", "BILLING")
-CASE_COLUMNS = ["case_id", "name", "kind", "table_name", "column_names", "metric_id", "low", "high",
+GENERATED_CASE_COLUMNS = ["case_id", "name", "kind", "table_name", "column_names", "metric_id", "low", "high",
                 "version_id", "ref_table", "ref_column", "rule_sql"]
 
 
@@ -85,7 +85,7 @@ def generate_cases(spark: SparkSession, data_dir: str, version_id: int = 9,
     out = generate.generate_cases(_t(spark, data_dir, "model_columns"), _t(spark, data_dir, "model_refs"),
                                   _t(spark, data_dir, "rules"), _t(spark, data_dir, "metrics"),
                                   version_id=version_id, source_id=1, created_on=created_on)
-    return out.select(*CASE_COLUMNS)
+    return out.select(*GENERATED_CASE_COLUMNS)
 
 
 def active_cases(spark: SparkSession, data_dir: str, schema: str = HOME_SCHEMA, version_id: int = 1,
@@ -93,7 +93,7 @@ def active_cases(spark: SparkSession, data_dir: str, schema: str = HOME_SCHEMA,
     """Registered cases that may run on ``as_of`` for one schema and version."""
     out = selection.active_cases(_t(spark, data_dir, "test_cases"), _t(spark, data_dir, "metrics"),
                                  schema, version_id, as_of)
-    return out.select(*selection.CASE_COLUMNS)
+    return out.select(*selection.SELECTED_CASE_COLUMNS)
 
 
 def latest_cases(spark: SparkSession, data_dir: str, schema: str = HOME_SCHEMA, version_id: int = 1,
@@ -101,7 +101,7 @@ def latest_cases(spark: SparkSession, data_dir: str, schema: str = HOME_SCHEMA,
     """The newest registration of each logical active case."""
     active = selection.active_cases(_t(spark, data_dir, "test_cases"), _t(spark, data_dir, "metrics"),
                                     schema, version_id, as_of)
-    return selection.latest_cases(active).select(*selection.CASE_COLUMNS)
+    return selection.latest_cases(active).select(*selection.SELECTED_CASE_COLUMNS)
 
 
 def legacy_fallback(spark: SparkSession, data_dir: str, schema: str = HOME_SCHEMA, version_id: int = 7,
@@ -109,7 +109,7 @@ def legacy_fallback(spark: SparkSession, data_dir: str, schema: str = HOME_SCHEM
     """Latest cases of a version, falling back to legacy rows when it has none."""
     out = selection.legacy_fallback(_t(spark, data_dir, "test_cases"), _t(spark, data_dir, "metrics"),
                                     schema, version_id, as_of, allow)
-    return out.select(*selection.CASE_COLUMNS, "legacy")
+    return out.select(*selection.SELECTED_CASE_COLUMNS, "legacy")
 
 
 def decode_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
