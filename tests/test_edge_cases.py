@@ -5,7 +5,10 @@ All rows below are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,8 +71,11 @@ def test_rule_null_is_not_a_violation_and_bad_rules_are_isolated(spark):
 def test_fused_rules_scan_the_table_once(spark):
     df = spark.range(100).withColumn("v", F.col("id") % 7)
     plan = checks.rule_violation_counts(df, {"a": "v < 1", "b": "v > 5", "c": "id < 0"})
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Range") == 1
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plan.explain(mode="formatted")
+    text = out.getvalue()
+    assert len(re.findall(r"^\(\d+\) Range", text, re.M)) == 1
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
