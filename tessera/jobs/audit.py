@@ -246,6 +246,12 @@ def sampled_rule_violation_rate(spark: SparkSession, data_dir: str, seed: int |
     return profile.sampled_violation_rates(read_table(spark, data_dir, "store_sales"), preds, 0.01, seed)
 
 
+def rule_violations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each sales rule per sale day (NULL day its own group), to see when a fault began."""
+    preds = {r.rule_id: predicate_sql(r) for r in SALES_RULES}
+    return profile.violations_by_key(read_table(spark, data_dir, "store_sales"), "ss_sold_date_sk", preds)
+
+
 def sales_quality_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of store_sales split by store key (NULL its own group).
 
@@ -371,3 +377,12 @@ SELECT d.s AS schema_name, d.t AS table_name, d.c AS column_name, count(k.c) AS
 FROM d LEFT JOIN k ON d.s = k.s AND d.t = k.t AND d.c = k.c
 GROUP BY d.s, d.t, d.c
 """
+
+SALES_RULES_BY_DAY_SQL = """
+SELECT ss_sold_date_sk, 'sales_quantity_positive' AS rule_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE ss_quantity <= 0) AS violations
+FROM store_sales GROUP BY ss_sold_date_sk
+UNION ALL
+SELECT ss_sold_date_sk, 'sales_price_below_list', count(*),
+       count(*) FILTER (WHERE ss_sales_price > ss_list_price)
+FROM store_sales GROUP BY ss_sold_date_sk"""

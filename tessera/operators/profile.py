@@ -126,3 +126,18 @@ def quality_by_key(df: DataFrame, key: str, measures: dict[str, F.Column]) -> Da
     """
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"),
                                *[F.count_if(cond).alias(name) for name, cond in measures.items()])
+
+
+def violations_by_key(df: DataFrame, key: str, predicates: dict[str, str]) -> DataFrame:
+    """Per value of ``key`` and rule: rows and violating rows, from one scan.
+
+    All rule predicates are counted in one aggregation by key (combined
+    map-side), then laid out as one row per (key, rule).
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(F.expr(sql)).alias(f"r{i}")
+                                               for i, sql in enumerate(predicates.values())]
+    wide = df.alias("t").groupBy(key).agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(name).alias("rule_id"), F.col(f"r{i}").alias("violations"))
+                        for i, name in enumerate(predicates)])
+    return wide.select(key, F.col("_n").cast("bigint").alias("n_rows"), F.inline(entries)).select(
+        key, "rule_id", "n_rows", F.col("violations").cast("bigint"))

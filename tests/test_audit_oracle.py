@@ -27,6 +27,7 @@ CASES = [
     (audit.transitive_orphans, audit.CHAIN_SOUNDNESS_SQL),
     (audit.sales_quality_by_store, audit.STORE_QUALITY_SQL),
     (audit.documentation_ratio, audit.DOCUMENTATION_RATIO_SQL),
+    (audit.rule_violations_by_day, audit.SALES_RULES_BY_DAY_SQL),
 ]
 
 
