@@ -47,9 +47,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "row", "doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("chars"),
         F.when(F.col("collided"), F.concat("digest", F.encode("bare", "UTF-8"))).otherwise(F.col("digest")).alias("content"),
         F.unhex(F.sha2("bare", 256)).alias("sha256")), "text-hashes")
-    groups = rows.groupBy("content").agg(
+    # Written, so that the join below starts from two plain shuffles, whose hot partitions Spark can split.
+    groups = save(rows.groupBy("content").agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("best"))
+        F.min(F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("best")), "text-groups")
     out = rows.join(groups, "content").select(
         "row", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), F.lower(F.hex("sha256")).alias("text_sha256"))
