@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, mixing, url_rules
+from tessera.llm import bpe, exact_dedup, mixing, token_sequences, url_rules
 from tessera.llm.tables import save, words_in
+from tessera.session import new_run_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, in the order of training.
 
@@ -39,3 +46,27 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with equal texts but for white space, and the one of each group that stays."""
     return exact_dedup.exact_duplicates(_read(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as files of equal-length token sequences, and read each document back.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that
+    TOKENIZER_DIR names; token 2 closes each document.
+    """
+    docs = _read(spark, data_dir, "documents")
+    index = token_sequences.write_tokens(docs, tokenizer or _tokenizer("word_bpe_49k.json"), 2, new_run_dir(spark, "token-files"))
+    return token_sequences.read_tokens(index).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to.
+
+    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that
+    TOKENIZER_DIR names.
+    """
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_documents(docs, tokenizer or _tokenizer("byte_bpe_50k.json"), decode=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
