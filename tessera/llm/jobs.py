@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, mixing, token_sequences, url_rules
+from tessera.llm import bpe, exact_dedup, mixing, simhash, token_sequences, url_rules
 from tessera.llm.tables import save, words_in
 from tessera.session import new_run_dir
 
@@ -70,3 +70,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three bits."""
+    found = simhash.near_duplicates(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
