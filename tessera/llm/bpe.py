@@ -63,9 +63,11 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.joins = Pieces(self.tokenizer, "<u4", " "), Pieces(self.tokenizer, "<u4")
+        self.bytes_of = token_bytes(self.tokenizer)
+        self.words = Pieces(self.tokenizer, "<u4", np.array([x.startswith(b" ") for x in self.bytes_of]))
+        self.joins = Pieces(self.tokenizer, "<u4")
         self.chunks: dict[bytes, tuple] = {}
-        self.kept, self.bytes_of = 0, token_bytes(self.tokenizer)
+        self.kept = 0
 
     def _rims(self, chunk: bytes) -> tuple:
         """Text up to the first safe blank, the words between, and text from the last one; (text,) without any."""

@@ -42,19 +42,36 @@ def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
 
 
 class Pieces:
-    """Token ids of short texts, as bytes of little-endian integers."""
-
-    def __init__(self, tokenizer, dtype: str, before: str = ""):
-        self.tokenizer, self.dtype, self.before, self.known = tokenizer, np.dtype(dtype), before, {}
+    """Token ids of short texts, as bytes of little-endian integers.
+
+    ``marked`` tells for each id whether its token begins a word (or ends one,
+    if ``ends``).  Words are then encoded many at a time, with blanks between
+    them, and their ids told apart by those marks.  Without it each text is
+    encoded by itself.
+    """
+
+    def __init__(self, tokenizer, dtype: str, marked: np.ndarray | None = None, ends: bool = False):
+        self.tokenizer, self.dtype, self.marked, self.ends, self.known = tokenizer, np.dtype(dtype), marked, ends, {}
+
+    def encode_apart(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, after a blank."""
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {' '.join(words)}"], add_special_tokens=False)[0].ids, self.dtype)
+        places = np.flatnonzero(self.marked[ids])
+        if len(places) != len(words):  # some word has no mark or several
+            return self.encode_apart([f" {x}" for x in words])
+        edges = [0, *((places + 1) if self.ends else np.append(places[1:], len(ids))).tolist()]
+        flat, size = ids.tobytes(), self.dtype.itemsize
+        return [flat[a * size:b * size] for a, b in itertools.pairwise(edges)]
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces that aren't known yet."""
-        new = iter(pieces)
-        while some := list(itertools.islice(new, 20_000)):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([self.before + x for x in some], add_special_tokens=False)]
-            ids = np.array([*itertools.chain.from_iterable(found)], self.dtype).tobytes()
-            ends = [0, *itertools.accumulate(len(x) * self.dtype.itemsize for x in found)]
-            self.known.update(zip(some, (ids[a:b] for a, b in itertools.pairwise(ends)), strict=True))
+        new, encode = iter(pieces), self.encode_apart if self.marked is None else self.encode_words
+        while some := list(itertools.islice(new, 500)):
+            self.known.update(zip(some, encode(some), strict=True))
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each list of pieces, end to end."""
@@ -68,8 +85,28 @@ class Pieces:
                 for pieces, x, some in zip(texts, found, new, strict=True)]
 
 
+class Runs(Pieces):
+    """Runs between blanks, for tokenizers that lower-case and mark where a word ends."""
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Words are encoded in lower case and without a closing comma or full stop, which are tokens of their own."""
+        plain, odd = {}, []
+        for piece in pieces:
+            word, end = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
+            lower = word.lower()
+            if lower.isalpha() and max(word) < "\u0250":  # Latin letters, in lower case too
+                plain[piece] = lower, end
+            else:
+                odd.append(piece)
+        ends = dict(zip(("", ",", "."), self.encode_apart(["", ",", "."]), strict=True))
+        super().learn({word for word, _ in plain.values()}.difference(self.known))
+        self.known.update((piece, self.known[word] + ends[end]) for piece, (word, end) in plain.items())
+        for some in range(0, len(odd), 20_000):
+            self.known.update(zip(odd[some:some + 20_000], self.encode_apart(odd[some:some + 20_000]), strict=True))
+
+
 class WordEncoder:
-    """For tokenizers whose tokens never hold white space: each run between blanks is encoded by itself."""
+    """For tokenizers that ignore case and white space, write ``</w>`` where a word ends, and part words from signs."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -77,8 +114,10 @@ class WordEncoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.runs = Pieces(tokenizer, self.dtype.str)
+        size = max(tokenizer.get_vocab().values()) + 1
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        ends = np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.runs = Runs(tokenizer, self.dtype.str, ends, ends=True)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.runs.join([x.replace("\n", " ").split(" ") for x in texts])
