@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, mixing, simhash, token_sequences, url_rules
+from tessera.llm import bpe, exact_dedup, fingerprints, mixing, simhash, token_sequences, url_rules
 from tessera.llm.tables import save, words_in
 from tessera.session import new_run_dir
 
@@ -76,3 +76,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most three bits."""
     found = simhash.near_duplicates(_read(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike fingerprints find each document, an edited version of it, and the next document."""
+    found = fingerprints.edited_versions(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
