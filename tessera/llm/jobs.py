@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, fingerprints, mixing, simhash, token_sequences, url_rules
-from tessera.llm.tables import save, words_in
+from tessera.llm import bpe, exact_dedup, fingerprints, mixing, quality, simhash, token_sequences, toxicity, url_rules
+from tessera.llm.tables import held_out, save, words_in
 from tessera.session import new_run_dir
 
 
@@ -83,3 +83,27 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = fingerprints.edited_versions(_read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                         "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    labels = _read(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _judged(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out for testing."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    return _judged(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of the labels is held out for testing."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    voters = quality.fit_voters(docs, _training_labels(spark, data_dir, "quality"))
+    return _judged(quality.score_quality(docs, voters), 0.3)
