@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, fingerprints, mixing, quality, simhash, token_sequences, toxicity, url_rules
+from tessera.llm import bpe, exact_dedup, fingerprints, language_model, mixing, quality, simhash, token_sequences, toxicity, url_rules
 from tessera.llm.tables import held_out, save, words_in
 from tessera.session import new_run_dir
 
@@ -107,3 +107,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     voters = quality.fit_voters(docs, _training_labels(spark, data_dir, "quality"))
     return _judged(quality.score_quality(docs, voters), 0.3)
+
+
+def wording_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each document's wording is in the whole corpus."""
+    return language_model.score_texts(_read(spark, data_dir, "documents"))
