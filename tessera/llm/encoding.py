@@ -78,11 +78,12 @@ class Pieces:
         if len(self.known) > MAX_PIECES:
             self.known.clear()
         found = [list(map(self.known.get, pieces)) for pieces in texts]
-        new = [None in x for x in found]
-        self.learn({p for pieces, x, some in zip(texts, found, new, strict=True) if some for p, ids in zip(pieces, x, strict=True) if ids is None})
-        of = self.known.__getitem__
-        return [b"".join([of(p) if ids is None else ids for p, ids in zip(pieces, x, strict=True)] if some else x)
-                for pieces, x, some in zip(texts, found, new, strict=True)]
+        gaps = [[i for i, ids in enumerate(x) if ids is None] if None in x else () for x in found]
+        self.learn({pieces[i] for pieces, places in zip(texts, gaps, strict=True) for i in places})
+        for pieces, x, places in zip(texts, found, gaps, strict=True):
+            for i in places:
+                x[i] = self.known[pieces[i]]
+        return [b"".join(x) for x in found]
 
 
 class Runs(Pieces):
@@ -120,4 +121,4 @@ class WordEncoder:
         self.runs = Runs(tokenizer, self.dtype.str, ends, ends=True)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.runs.join([x.replace("\n", " ").split(" ") for x in texts])
+        return self.runs.join([(x.lower() if x.isascii() else x).replace("\n", " ").split(" ") for x in texts])
