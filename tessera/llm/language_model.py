@@ -33,7 +33,10 @@ def _words(text: str) -> list[str]:
 
 
 def count_words(docs: DataFrame, most: int = VOCABULARY) -> tuple[dict[str, int], np.ndarray]:
-    """Numbers of the ``most`` frequent words, and the count of each number."""
+    """Numbers of up to ``most`` frequent words, and the count of each number.
+
+    Words of one frequency are all in or all out.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter()
@@ -43,7 +46,12 @@ def count_words(docs: DataFrame, most: int = VOCABULARY) -> tuple[dict[str, int]
             yield pa.record_batch([pa.array([*seen], pa.string()), pa.array([*seen.values()], pa.int64())], names=["word", "n"])
 
     counts = save(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(most).toPandas()
+    room, least = most, None
+    for n, words in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        if words > room:
+            break
+        room, least = room - words, n
+    top = counts.filter(F.col("n") >= (1 << 62 if least is None else least)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rare = total - int(top["n"].sum())
     return {w: i + 2 for i, w in enumerate(top["word"])}, np.array([docs.count(), rare, *top["n"]], np.int64)
@@ -108,7 +116,8 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     exploded = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         explode, f"row long, pair long, n int, base double, doc_id {kind}")
-    found = exploded.join(known, "pair", "left").filter("gain is not null or base is not null")
+    # Known pairs are unique, so even a very common one adds a single row to the hashed side.
+    found = exploded.join(known.hint("shuffle_hash"), "pair", "left").filter("gain is not null or base is not null")
     sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"),
                                     F.max(F.when(F.col("base").isNotNull(), F.col("n"))).cast("long").alias("n_words"),
                                     F.max("base").alias("base"), F.coalesce(F.sum(F.col("gain") * F.col("n")), F.lit(0.0)).alias("gained"))
