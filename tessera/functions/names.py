@@ -19,7 +19,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove white space of any kind at both ends (``str.strip`` semantics)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def norm(c) -> Column:

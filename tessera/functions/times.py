@@ -14,8 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
-# Trailing UTC offset of an ISO 8601 time: 'Z', '+hh:mm', '+hhmm' or '+hh'.
-OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# An ISO 8601 date, perhaps with a time of day, which may have a UTC offset:
+# 'Z', '+hh:mm', '+hhmm' or '+hh'.
+TIME_OF_DAY = r"[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?"
+ISO_TIME = rf"^(\d{{4}}-\d{{2}}-\d{{2}})(?:({TIME_OF_DAY})(Z|[+-]\d{{2}}(?::?\d{{2}})?)?)?$"
 
 
 def ntz_lit(value) -> Column:
@@ -37,8 +39,8 @@ def from_iso8601(text: Column) -> Column:
 
     NULL when the text does not parse.
     """
-    offset = F.regexp_extract(text, OFFSET, 1)
-    local = F.regexp_replace(text, OFFSET, "").try_cast("timestamp_ntz")
+    offset = F.regexp_extract(text, ISO_TIME, 3)
+    local = F.concat(F.regexp_extract(text, ISO_TIME, 1), F.translate(F.regexp_extract(text, ISO_TIME, 2), ",", ".")).try_cast("timestamp_ntz")
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(offset, "[^0-9]", "")
     hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))

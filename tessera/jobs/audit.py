@@ -7,7 +7,6 @@ where the job must run eagerly to isolate failing predicates.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,7 +143,7 @@ def rule_violations_home(spark: SparkSession, data_dir: str, schema: str = HOME_
             union = union.unionByName(part)
         try:
             counts = {r["rule_key"]: r["violations"] for r in union.collect()}
-        except PySparkException:
+        except checks.EXPRESSION_ERRORS:
             for df, good in fused:
                 res = checks.rule_violations(df, [p for p, _ in good]).collect()
                 counts.update({r["rule_key"]: r["violations"] if r["evaluable"] else None for r in res})

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import PySparkException
+from pyspark.errors import (AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+                            IllegalArgumentException, NumberFormatException, ParseException, SparkRuntimeException)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,6 +181,12 @@ def documentation_ratio(declared: DataFrame, catalog: DataFrame, high=0.0) -> Da
 # Business rules
 # --------------------------------------------------------------------------
 
+# What a faulty expression raises.  Anything else (a lost executor, a missing
+# file) is no fault of the rule and is passed on.
+EXPRESSION_ERRORS = (AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+                     IllegalArgumentException, NumberFormatException, ParseException, SparkRuntimeException)
+
+
 @dataclass(frozen=True)
 class RulePredicate:
     """One rule target to evaluate: an id, the target column and SQL text."""
@@ -197,7 +204,8 @@ def analyse_predicate(df: DataFrame, predicate: RulePredicate) -> Column | None:
     try:
         expr = F.expr(predicate.expression())
         field = df.alias("t").select(expr.alias("p")).schema["p"]
-    except (PySparkException, ValueError):
+        df.alias("t").agg(F.count_if(expr))  # as it will be used: no aggregate, window or random number fits there
+    except (*EXPRESSION_ERRORS, ValueError):
         return None
     if not isinstance(field.dataType, (T.BooleanType, T.NullType)):
         return None
@@ -212,8 +220,9 @@ def analyse_predicates(df: DataFrame, predicates: list[RulePredicate]) -> list[C
         exprs = [F.expr(p.expression()) for p in predicates]
         schema = df.alias("t").select(*[e.alias(f"p{i}") for i, e in enumerate(exprs)]).schema
         if all(isinstance(f.dataType, (T.BooleanType, T.NullType)) for f in schema.fields):
+            df.alias("t").agg(*[F.count_if(e) for e in exprs])
             return exprs
-    except (PySparkException, ValueError):
+    except (*EXPRESSION_ERRORS, ValueError):
         pass
     return [analyse_predicate(df, p) for p in predicates]
 
@@ -243,12 +252,12 @@ def rule_violations(df: DataFrame, predicates: list[RulePredicate]) -> DataFrame
     if good:
         try:
             rows += [(r["rule_key"], r["violations"], True) for r in fused_violation_rows(df, good).collect()]
-        except PySparkException:
+        except EXPRESSION_ERRORS:
             for p, e in good:
                 try:
                     n = df.alias("t").agg(F.count_if(e).alias("n")).collect()[0]["n"]
                     rows.append((p.rule_key, int(n), True))
-                except PySparkException:
+                except EXPRESSION_ERRORS:
                     rows.append((p.rule_key, None, False))
     return spark.createDataFrame(rows, schema)
 

@@ -17,8 +17,6 @@ from tessera.functions.names import norm
 from tessera.operators.generate import qualify
 from tessera.session import ensure_rdd_checkpoint_dir
 
-MAX_ROUNDS = 10000
-
 
 def ref_nodes_edges(model_columns: DataFrame, model_refs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): distinct tables, and distinct child -> parent pairs without self-references."""
@@ -47,7 +45,7 @@ def ref_graph_levels(model_columns: DataFrame, model_refs: DataFrame) -> DataFra
     nodes = _checkpoint(nodes.join(n_parents, "table_name", "left")
                         .withColumn("n_parents", F.coalesce("n_parents", F.lit(0))))
     levels = _checkpoint(nodes.where(F.col("n_parents") == 0).select("table_name", F.lit(0).alias("level")))
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round but the last settles a table
         known = edges.join(levels.select(F.col("table_name").alias("parent"), "level"), "parent")
         ready = (known.groupBy(F.col("child").alias("table_name"))
                  .agg(F.count(F.lit(1)).alias("n_known"), F.max("level").alias("max_level"))
@@ -76,7 +74,7 @@ def ref_graph_components(model_columns: DataFrame, model_refs: DataFrame) -> Dat
         edges.select(F.col("parent").alias("a"), F.col("child").alias("b"))).distinct()
     both = _checkpoint(both)
     labels = _checkpoint(nodes.select("table_name", F.col("table_name").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round but the last settles a table
         from_neighbours = (both.join(labels.select(F.col("table_name").alias("b"), F.col("label").alias("nl")), "b")
                            .groupBy(F.col("a").alias("table_name")).agg(F.min("nl").alias("nl")))
         step = (labels.join(from_neighbours, "table_name", "left")

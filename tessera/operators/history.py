@@ -93,7 +93,10 @@ def case_health_by_table(history: DataFrame, test_cases: DataFrame, metrics: Dat
 
 
 def daily_table_score(history: DataFrame, test_cases: DataFrame) -> DataFrame:
-    """Weighted share of passing case weight per table and UTC day, among judged cases."""
+    """Weighted share of passing case weight per table and UTC day, among judged cases.
+
+    NULL when all judged cases weigh nothing.
+    """
     r = runs(history).withColumn("day", F.to_date("executed_at"))
     daily = (r.groupBy("case_id", "day")
              .agg(F.max_by(F.struct("value", "status"), F.col("executed_at")).alias("_l"))
@@ -108,7 +111,7 @@ def daily_table_score(history: DataFrame, test_cases: DataFrame) -> DataFrame:
                 F.count_if(F.col("status").isin(OK, KO)).alias("_n_judged"),
                 F.count(F.lit(1)).alias("n_cases")))
     return (out.where(F.col("_n_judged") > 0)
-            .select("table_name", "day", (F.col("_ok") / F.col("_judged")).alias("score"),
+            .select("table_name", "day", F.try_divide("_ok", "_judged").alias("score"),
                     F.col("n_cases").cast("bigint")))
 
 

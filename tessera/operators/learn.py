@@ -25,23 +25,21 @@ from tessera.session import ensure_rdd_checkpoint_dir
 
 MAD_TO_SIGMA = 1.4826
 ANOMALY_THRESHOLD = 3.5
-MIN_HISTORY = 10
 
 
 # --------------------------------------------------------------------------
 # Value anomalies
 # --------------------------------------------------------------------------
 
-def value_anomalies(history: DataFrame, threshold: float = ANOMALY_THRESHOLD,
-                    min_history: int = MIN_HISTORY) -> DataFrame:
+def value_anomalies(history: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Flag judged runs whose value departs from the case's usual values.
 
     The usual value of a case is the median of its judged (OK or KO),
     finite values and the spread is the median absolute deviation scaled to
     a standard deviation (the standard deviation when the MAD is 0).  A run
     is anomalous when ``|value - median| / spread`` exceeds ``threshold``, or
-    when the spread is 0 and the value differs from the median.  Cases with
-    fewer than ``min_history`` values are not judged (``is_anomaly`` NULL).
+    when the spread is 0 and the value differs from the median.  ``n_values``
+    tells how many values that rests on.
     """
     r = runs(history).where(F.col("status").isin(OK, KO) & F.col("value").isNotNull() & ~F.isnan("value"))
     center = r.groupBy("case_id").agg(F.percentile_approx("value", 0.5, 10000).alias("median"),
@@ -52,11 +50,10 @@ def value_anomalies(history: DataFrame, threshold: float = ANOMALY_THRESHOLD,
     spread = F.when(F.col("mad") > 0, F.col("mad") * MAD_TO_SIGMA).otherwise(F.col("sd"))
     score = F.when(spread > 0, F.col("absdev") / spread).when(F.col("absdev") > 0, F.lit(float("inf"))) \
         .otherwise(F.lit(0.0))
-    judged = F.col("n_values") >= min_history
     return scored.select(
         "case_id", "executed_at", "value", "status", F.col("median").alias("expected"),
         spread.alias("spread"), score.alias("score"), F.col("n_values").cast("bigint"),
-        F.when(judged, score > threshold).alias("is_anomaly"))
+        (score > threshold).alias("is_anomaly"))
 
 
 # --------------------------------------------------------------------------

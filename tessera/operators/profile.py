@@ -3,8 +3,7 @@
 All profiles are aggregations over the table: exact counts, mergeable
 sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
 quantiles) or a Bernoulli row sample.  They shuffle partial aggregates, not
-raw rows (except :func:`spread`, which only redistributes a scan that has
-fewer splits than the cluster has cores).
+raw rows.
 """
 
 from __future__ import annotations
@@ -20,18 +19,6 @@ def _entries(columns, fields) -> F.Column:
                      for i, c in enumerate(columns)])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Profiles expand every row into one cell per column, so a table stored as
-    a few large files would otherwise be expanded by a few tasks.  A table
-    read as many splits (the normal case at scale) is left untouched, so no
-    shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _canonical(col: F.Column, dtype: T.DataType) -> F.Column:
     """Text that is equal exactly when two values of one column are equal."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
@@ -54,7 +41,7 @@ def column_profile(df: DataFrame, columns=None) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = F.array(*[F.struct(F.lit(i).alias("i"), _canonical(F.col(f"`{c}`"), types[c]).alias("v"))
                       for i, c in enumerate(columns)])
-    pairs = spread(df).select(F.inline(cells)).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    pairs = df.select(F.inline(cells)).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
     per_col = pairs.groupBy("i").agg(F.count("v").alias("distinct_values"),
                                      F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0))
                                      .alias("non_null"))
@@ -75,7 +62,7 @@ def approx_distinct(df: DataFrame, columns=None, rsd: float = 0.01) -> DataFrame
     cells = F.array(*[F.struct(F.lit(i).alias("i"),
                                F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
                       for i, c in enumerate(columns)])
-    long = spread(df).select(F.inline(cells))
+    long = df.select(F.inline(cells))
     per_col = long.groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"),
                                     F.count("h").alias("non_null"))
     names = F.array(*[F.lit(c.lower()) for c in columns])

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,14 +148,14 @@ def _evaluate(parts: list[_Part], spark) -> list[tuple]:
         union = union.unionByName(f)
     try:
         return rows + [(r["case_id"], r["value"], True) for r in union.collect()]
-    except PySparkException:
+    except checks.EXPRESSION_ERRORS:
         pass
     for p in parts:
         if p.frame is None:
             continue
         try:
             rows += [(r["case_id"], r["value"], True) for r in p.frame.collect()]
-        except PySparkException:
+        except checks.EXPRESSION_ERRORS:
             if p.singles:
                 rows += _evaluate(p.singles, spark)
             else:
@@ -177,11 +176,15 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
     # The selection is read three times below (fatal check, definitions,
     # final join): compute it once and cut its lineage.
     ensure_rdd_checkpoint_dir(spark)
-    triaged = triage_cases(selected).checkpoint(eager=True)
+    triaged = triage_cases(selected).withColumn("row_key", F.monotonically_increasing_id().cast("string")).checkpoint(eager=True)
     if on_fatal == "abort":
-        fatal = triaged.where(F.col("disposition") == "fatal").select("case_id", "reason").limit(5).collect()
-        if fatal:
-            raise FatalCases("fatal cases in the selection: " + ", ".join(f"{r[0]} ({r[1]})" for r in fatal))
+        fatal = triaged.where(F.col("disposition") == "fatal").select("case_id", "reason")
+        n_fatal = fatal.count()
+        if n_fatal:
+            raise FatalCases(f"{n_fatal} fatal cases in the selection, such as "
+                             + ", ".join(f"{r[0]} ({r[1]})" for r in fatal.limit(5).collect()))
+    # Registered ids may repeat, so each selected row is measured under a key of its own.
+    triaged = triaged.withColumnRenamed("case_id", "registered_id").withColumnRenamed("row_key", "case_id")
     # Definitions of the cases measured on audited tables are needed to build
     # their expressions; documentation cases are measured by a join instead.
     defs = (triaged.where((F.col("disposition") == "runnable") & (F.col("kind") != DOCUMENTATION))
@@ -203,7 +206,7 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
     measures += _evaluate(parts, spark)
     measured = spark.createDataFrame(measures, MEASURE_SCHEMA).unionByName(
         _documentation_measures(triaged, catalog))
-    joined = triaged.select("case_id", "kind", "low", "high", "disposition", "reason").join(
+    joined = triaged.select("case_id", "registered_id", "kind", "low", "high", "disposition", "reason").join(
         measured, "case_id", "left")
     runnable = F.col("disposition") == "runnable"
     ok = runnable & F.coalesce(F.col("evaluable"), F.lit(False))
@@ -213,5 +216,5 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
               .when(~ok, F.lit(ERROR))
               .otherwise(verdict(F.col("value"), F.col("low"), F.col("high"))))
     reason = F.when(~runnable, F.col("reason")).when(~ok, F.lit(NOT_EVALUABLE))
-    return joined.select("case_id", "kind", value.alias("value"), "low", "high", status.alias("status"),
+    return joined.select(F.col("registered_id").alias("case_id"), "kind", value.alias("value"), "low", "high", status.alias("status"),
                          reason.alias("reason"), ntz_lit(executed_at).alias("executed_at"))

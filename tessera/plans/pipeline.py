@@ -60,7 +60,8 @@ def run_active_suite(wh: Warehouse, tables: TableSet, catalog: DataFrame, schema
     path = f"{wh.root}/suite_runs/{executed_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     results.write.parquet(path)
     written = wh.spark.read.schema(results.schema).parquet(path)
-    registry.upsert_results(wh, written.select("case_id", "executed_at", "value", "status"))
+    # The history holds one row per case and time, even where an id is selected twice.
+    registry.upsert_results(wh, registry.prefer_incoming(written.select("case_id", "executed_at", "value", "status")))
     return written
 
 

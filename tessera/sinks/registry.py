@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.outcomes import status_rank
 from tessera.functions.times import ntz_lit
 from tessera.operators.generate import RULE_CODE, RULE_METRIC_PREFIX, rule_cases
-from tessera.sinks.store import Warehouse
+from tessera.sinks.store import Warehouse, history_day
 
 RULE_METRIC_NAME_PREFIX = "Validation Métier - "
 KEY = ["case_id", "executed_at"]
@@ -163,10 +163,15 @@ def merge_summary(history: DataFrame, incoming: DataFrame, merged: DataFrame) ->
                     F.col("n_history_after").cast("bigint")))
 
 
-def upsert_results(wh: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` (one row per key) into the current history as a new version."""
-    current = wh.history()
-    return wh.commit_history(merge_history(current, incoming))
+def upsert_results(wh: Warehouse, incoming: DataFrame, tag: str | None = None) -> DataFrame:
+    """Merge ``incoming`` (one row per key) into the history; returns the whole history.
+
+    Only the days that ``incoming`` touches are read and written anew.
+    """
+    incoming = _materialize(wh, incoming.select(*HISTORY_COLUMNS), "incoming")
+    days = [r[0] for r in incoming.select(history_day()).distinct().collect()]
+    wh.commit_history(merge_history(wh.history(days), incoming), tag)
+    return wh.history()
 
 
 __all__ = ["resolve_versions", "register_versions", "new_rule_metrics", "register_rule_metrics", "new_cases",

@@ -9,11 +9,12 @@ delivered by an earlier system).
   ``<root>/<table>/``, and reading a registry unions the base snapshot with
   every committed batch.  A failed write leaves only Spark's hidden
   ``_temporary`` folder, which readers skip.
-- The result history is versioned: every merge writes a complete new version
-  to a fresh folder, then appends one row to ``<root>/result_history_log``.
-  Readers take the newest logged version, so a crash before the log append
-  leaves the previous version current, and no job ever overwrites a path its
-  own plan still reads.
+- The result history is versioned by UTC day: a merge writes a new version of
+  the days that it touches to a fresh folder, then appends one row for each to
+  ``<root>/result_history_log``.  Readers take each day's newest logged
+  version, and days without one from the base snapshot, so a crash before the
+  log append leaves the previous versions current, other days keep their files,
+  and no job ever overwrites a path its own plan still reads.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HISTORY = "result_history"
-LOG_SCHEMA = "version_path string, committed_at timestamp_ntz, n_rows bigint, tag string"
+LOG_SCHEMA = "day date, version_path string, committed_at timestamp_ntz, n_rows bigint, tag string"
 HISTORY_SCHEMA = "case_id string, executed_at timestamp_ntz, value double, status string"
 
 # Schemas of the registries, used when a warehouse starts empty.
@@ -42,6 +43,15 @@ REGISTRY_SCHEMAS = {
 }
 
 
+# Conditions under which a table simply hasn't been written yet.
+NOT_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def history_day() -> F.Column:
+    """The UTC day that a result is stored under; results without a time share the first day of all."""
+    return F.coalesce(F.to_date("executed_at"), F.lit("0001-01-01").cast("date"))
+
+
 class Warehouse:
     """Registry tables and the result history below one shared root folder."""
 
@@ -69,7 +79,9 @@ class Warehouse:
             df = reader.parquet(path)
             df.schema
             return df
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() not in NOT_WRITTEN:
+                raise
             return None
 
     # ---------------------------------------------------------------- registries
@@ -114,37 +126,42 @@ class Warehouse:
     def _log(self) -> DataFrame | None:
         return self._exists(f"{self.root}/{HISTORY}_log", LOG_SCHEMA)
 
-    def current_history_path(self) -> str | None:
+    def history_versions(self) -> dict[_dt.date, str]:
+        """The folder of each rewritten day's newest version: one short row a day."""
         log = self._log()
         if log is None:
-            return None
-        row = log.orderBy(F.col("committed_at").desc(), F.col("version_path").desc()).limit(1).collect()
-        return row[0]["version_path"] if row else None
-
-    def history(self) -> DataFrame:
-        """The current result history: the newest committed version, else the base snapshot."""
-        path = self.current_history_path()
-        if path is not None:
-            return self.spark.read.parquet(path)
-        base = self.base_table(HISTORY)
+            return {}
+        newest = log.where(F.col("day").isNotNull()).groupBy("day").agg(
+            F.max_by("version_path", F.struct("committed_at", "version_path")).alias("path"))
+        return {r["day"]: f"{r['path']}/day={r['day']}" for r in newest.collect()}
+
+    def history(self, days: list[_dt.date] | None = None) -> DataFrame:
+        """The current result history, or only some days of it."""
+        versions, base = self.history_versions(), self.base_table(HISTORY)
+        paths = [path for day, path in versions.items() if days is None or day in days]
+        written = self.spark.read.schema(HISTORY_SCHEMA).parquet(*paths) if paths else None
+        if base is not None:
+            if versions:
+                base = base.where(~history_day().isin(*versions))
+            if days is not None:
+                base = base.where(history_day().isin(*days) if days else F.lit(False))
+            if versions or days is not None:
+                base = base.select(*[f.split()[0] for f in HISTORY_SCHEMA.split(", ")]).dropDuplicates()
         if base is None:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return base
+            return written if written is not None else self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return base if written is None else written.unionByName(base)
 
-    def committed_tags(self) -> set[str]:
-        """Tags of every committed history version (e.g. stream batch ids)."""
+    def is_committed(self, tag: str) -> bool:
+        """Whether a history commit carries this tag (e.g. a stream batch id)."""
         log = self._log()
-        if log is None:
-            return set()
-        return {r[0] for r in log.where(F.col("tag").isNotNull()).select("tag").distinct().collect()}
+        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
 
-    def commit_history(self, history: DataFrame, tag: str | None = None) -> DataFrame:
-        """Write ``history`` as a new version, log it (with an optional tag), and return a reader of it."""
+    def commit_history(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make ``rows`` the new version of every day they fall on, and log it (with an optional tag)."""
         version = f"{self.root}/{HISTORY}/v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        history.write.mode("errorifexists").parquet(version)
-        written = self.spark.read.parquet(version)
-        n = written.count()
-        entry = self.spark.createDataFrame(
-            [(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), n, tag)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{HISTORY}_log")
-        return written
+        rows.withColumn("day", history_day()).hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(version)
+        counts = self.spark.read.schema(f"{HISTORY_SCHEMA}, day date").parquet(version).groupBy("day").count().collect()
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        # A commit without rows is logged too, for its tag.
+        entries = [(r["day"], version, now, r["count"], tag) for r in counts] or [(None, version, now, 0, tag)]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{HISTORY}_log")

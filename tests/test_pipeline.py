@@ -110,7 +110,7 @@ def test_fatal_cases_abort_before_measuring(spark, d):
     with pytest.raises(suite.FatalCases):
         pipeline.run_active_suite(wh, tables, read_table(spark, d, "catalog_columns"), version_id=1,
                                   as_of=dt.date(2026, 7, 1))
-    assert wh.current_history_path() is None
+    assert wh.history_versions() == {}
 
 
 def test_quality_run_is_repeatable_and_resumes(spark, d):
