@@ -283,6 +283,9 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
                 pass
     created_on = created_on or _dt.date.today()
     null_s = F.lit(None).cast("string")
+    # Metrics of rules never measure structure, whatever their names say; so
+    # registering them first changes nothing here.
+    metrics = metrics.where(~F.col("metric_id").startswith(RULE_METRIC_PREFIX))
 
     comp = completeness_cases(model_columns, metrics).select(
         "kind", "schema", "table", "table_name", "column_names", "metric_id", "code",
