@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA, norm
-from tessera.operators import checks, lineage, profile
+from tessera.operators import checks, lineage, profile, quarantine
 from tessera.rules import RULES_BY_ID, SALES_RULES, predicate_sql
+from tessera.session import new_run_dir
 from tessera.sources.tables import HOME_TABLES, TableSet, column_catalog, read_table
 
 # References of the home schema checked in both directions:
@@ -385,3 +386,27 @@ UNION ALL
 SELECT ss_sold_date_sk, 'sales_price_below_list', count(*),
        count(*) FILTER (WHERE ss_sales_price > ss_list_price)
 FROM store_sales GROUP BY ss_sold_date_sk"""
+
+
+def quarantine_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write accepted and rejected sale lines to tables of their own; returns the rejected ones with their reasons.
+
+    A new folder below the shared checkpoint folder gets ``lines``, with the
+    accepted ones in its part ``rejected=false`` and the others, with their
+    reasons, in ``rejected=true``, and the rule targets that can't be
+    evaluated as ``unevaluable_targets``.
+    """
+    sales = read_table(spark, data_dir, "store_sales")
+    columns = {c.upper(): c for c in sales.columns}
+    targets = (read_table(spark, data_dir, "rules").select("rule_id", F.explode("targets").alias("t"))
+               .where((norm("t.schema_name") == HOME_SCHEMA) & (norm("t.table_name") == "STORE_SALES"))
+               .select("rule_id", norm("t.column_name").alias("column_name"), "t.rule_sql").collect())
+    predicates = [checks.RulePredicate(t["rule_id"], columns.get(t["column_name"], t["column_name"] or ""), t["rule_sql"] or "") for t in targets]
+    judged, report = quarantine.rejection_reasons(sales, read_table(spark, data_dir, "store"), "ss_store_sk", "s_store_sk", predicates, "orphan_store")
+    folder = new_run_dir(spark, "quarantine")
+    # One write for both, so that each line lands in exactly one of them.
+    judged.withColumn("rejected", F.size("reasons") > 0).write.partitionBy("rejected").parquet(f"{folder}/lines")
+    report.where(~F.col("evaluable")).write.parquet(f"{folder}/unevaluable_targets")
+    lines = spark.read.schema(judged.schema.add("rejected", "boolean")).parquet(f"{folder}/lines")
+    return lines.where("rejected").select("ss_ticket_number", "ss_item_sk", "ss_store_sk", "ss_quantity", "ss_sales_price",
+                                          "ss_list_price", F.array_join("reasons", ",").alias("reasons"))

@@ -199,3 +199,19 @@ FROM c LEFT JOIN result_history h ON h.case_id = c.case_id
 GROUP BY c.case_id
 HAVING count(h.case_id) FILTER (WHERE h.executed_at >= TIMESTAMP '2026-06-01 00:00:00'
                                   AND h.executed_at < TIMESTAMP '2026-07-01 00:00:00') = 0"""
+
+
+CASE_VALUE_DRIFT_SQL = """
+WITH counting AS (SELECT * FROM measure_log WHERE isfinite(value)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY executed_at DESC, measure_id DESC) AS place FROM counting),
+usual AS (SELECT case_id, count(*) AS n_before, median(value) AS usual FROM ranked WHERE place > 1 GROUP BY case_id)
+SELECT r.case_id, executed_at AS last_executed_at, value, low, high, coalesce(n_before, 0) AS n_before, usual,
+       CASE WHEN isfinite(low) AND isfinite(high) AND low < high THEN (value - usual) / (high - low) END AS drift,
+       CASE WHEN isfinite(low) AND isfinite(high) AND low < high THEN least(value - low, high - value) / (high - low) END AS room
+FROM ranked r LEFT JOIN usual USING (case_id) WHERE place = 1
+"""
+
+
+def case_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each case's latest measure moved from its usual level, to warn before it fails."""
+    return hist.case_value_drift(read_table(spark, data_dir, "measure_log"))

@@ -267,3 +267,29 @@ def metric_usage(metrics: DataFrame, test_cases: DataFrame) -> DataFrame:
     return j.select("metric_id", "kind", F.coalesce("registered", F.lit(False)).alias("registered"),
                     F.coalesce("n_cases", F.lit(0)).cast("bigint").alias("n_cases"),
                     F.coalesce("n_tables", F.lit(0)).cast("bigint").alias("n_tables"), "last_created_on")
+
+
+def _finite(col: str) -> F.Column:
+    return F.col(col).isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))
+
+
+def case_value_drift(measures: DataFrame) -> DataFrame:
+    """Per case: how far its latest value lies from its usual one, as a share of its bounds.
+
+    ``usual`` is the median of the case's earlier and simultaneous values;
+    ``drift`` is positive when the value rose, and ``room`` is what is left to
+    the nearer bound, negative outside.  Both are NULL without real bounds.
+    Values are counted before they are brought together per case, so a case
+    that is measured all the time costs one row for each distinct value.
+    """
+    counting = measures.where(_finite("value"))
+    newest = F.max_by(F.struct("measure_id", "executed_at", "value", "low", "high"), F.struct("executed_at", "measure_id"))
+    latest = counting.groupBy("case_id").agg(newest.alias("latest"))
+    others = (counting.join(latest.select("case_id", F.col("latest.measure_id").alias("latest_id")), "case_id")
+              .where(F.col("measure_id") != F.col("latest_id")).groupBy("case_id", "value").agg(F.count(F.lit(1)).alias("n")))
+    usual = others.groupBy("case_id").agg(F.sum("n").alias("n_before"), F.percentile("value", 0.5, F.col("n")).alias("usual"))
+    out = latest.select("case_id", F.col("latest.executed_at").alias("last_executed_at"), "latest.value", "latest.low", "latest.high").join(usual, "case_id", "left")
+    width = F.when(_finite("low") & _finite("high") & (F.col("low") < F.col("high")), F.col("high") - F.col("low"))
+    return out.select("case_id", "last_executed_at", "value", "low", "high", F.coalesce("n_before", F.lit(0)).cast("bigint").alias("n_before"), "usual",
+                      ((F.col("value") - F.col("usual")) / width).alias("drift"),
+                      (F.least(F.col("value") - F.col("low"), F.col("high") - F.col("value")) / width).alias("room"))

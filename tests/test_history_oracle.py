@@ -32,6 +32,7 @@ CASES = [
     (history.metric_usage, history.METRIC_USAGE_SQL),
     (history.case_health_by_table, history.CASE_HEALTH_SQL),
     (history.stale_cases, history.STALE_CASES_SQL),
+    (history.case_value_drift, history.CASE_VALUE_DRIFT_SQL),
 ]
 
 
