@@ -66,23 +66,20 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast((numbers, counts))  # bounded by the vocabulary
     total = max(int(counts[1:].sum()), 1)
 
-    def pairs_of(texts: list[str]) -> tuple[np.ndarray, ...]:
-        """Owner, pair and count of each text's distinct pairs; words of each text; the number of each word."""
+    def chained(texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Each text's number of words, the number of each word, and its pair with the word before."""
         split = [_words(t) for t in texts]
         sizes = np.array([len(x) for x in split])
         words = np.fromiter((n for x in split for n in map(model.value[0].get, x, repeat(1))), np.int64, sizes.sum())
         before = np.concatenate([[0], words[:-1]])
         before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        keys, n = np.unique(owner << 2 * BITS | before << BITS | words, return_counts=True)
-        return keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1, n, sizes, words
+        return sizes, words, before << BITS | words
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in portions(batch.column("text")):
-                _, pairs, n, _, _ = pairs_of(texts)
-                pairs, at = np.unique(pairs, return_inverse=True)
-                yield pa.record_batch([pa.array(pairs), pa.array(np.bincount(at, n, len(pairs)).astype(np.int64))], names=["pair", "n"])
+                pairs, n = np.unique(chained(texts)[2], return_counts=True)
+                yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What a known pair adds to the score of its second word alone."""
@@ -98,8 +95,10 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
         for batch in batches:
             at, rows = 0, batch.column("row").to_numpy()
             for texts in portions(batch.column("text")):
-                owner, pairs, n, sizes, words = pairs_of(texts)
+                sizes, words, pairs = chained(texts)
                 own, k = rows[at:at + len(texts)], len(texts)
+                keys, n = np.unique(np.repeat(np.arange(k), sizes) << 2 * BITS | pairs, return_counts=True)
+                owner, pairs = keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1
                 ids = batch.column("doc_id").slice(at, k)
                 base = np.bincount(np.repeat(np.arange(k), sizes), alone[words], k) / np.maximum(sizes, 1)
                 none = pa.nulls(len(pairs), pa.float64())
