@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every tessera job relies on: UTC wall times, adaptive execution
-# (partition coalescing and skew-join splitting), ANSI semantics left on.
+# (partition coalescing and skew-join splitting), ANSI semantics left on, and
+# JSON reports that repeat a key accepted, the last one counting.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

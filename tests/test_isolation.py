@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.names import norm
 from tessera.operators import checks, generate, graph, history, reports, suite
 from tessera.operators.checks import RulePredicate
-from tessera.session import new_run_dir
+from tessera.session import RECOMMENDED_CONF, new_run_dir
 from tessera.sinks import registry
 from tessera.sinks.store import Warehouse
 from tessera.sources.tables import TableSet
@@ -117,3 +117,14 @@ def test_long_reference_chains_get_their_levels(spark):
     columns = spark.createDataFrame([("S", "T0")], "schema_name string, table_name string")
     refs = spark.createDataFrame([("S", f"T{i + 1}", "S", f"T{i}") for i in range(6)], "child_schema string, child_table string, parent_schema string, parent_table string")
     assert {r["table_name"]: r["level"] for r in graph.ref_graph_levels(columns, refs).collect()} == {f"S.T{i}": i for i in range(7)}
+
+
+def test_reports_may_repeat_a_key(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    frame = spark.createDataFrame([(1, '{"scanEndTimestamp": 0, "scanEndTimestamp": "2024-01-15"}', DAY.replace(year=2020))], "report_id long, body string, received_at timestamp_ntz")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, RECOMMENDED_CONF[setting])
+    try:
+        assert [r["scan_time"] for r in reports.scan_timestamp(frame).collect()] == [DAY]
+    finally:
+        spark.conf.set(setting, before)
