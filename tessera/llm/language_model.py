@@ -5,7 +5,8 @@ another.  A word's score after another is their pair's share of the first
 word's count; for a pair that doesn't repeat in the corpus it backs off to 0.4
 times the word's share of all words.  Pairs are counted and looked up by joins
 on the pair, so no task holds the table; rare words beyond the vocabulary
-share one entry, which counts them all.
+share one entry, which counts them all.  The most common pairs are scored where
+a text is read, so neither they nor their many rows are ever joined.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tessera.llm.tables import save
 VOCABULARY, BACK_OFF, LEAST_COUNT = 200_000, 0.4, 2
 #: Bits of a word's number in a pair; numbers 0 and 1 are the start of a text and all rare words.
 BITS = 20
+#: A pair is common if more than one in so many words ends one; there can't be more such pairs than that.
+COMMON = 4_000_000
 
 
 def _words(text: str) -> list[str]:
@@ -57,7 +60,7 @@ def count_words(docs: DataFrame, most: int = VOCABULARY) -> tuple[dict[str, int]
     return {w: i + 2 for i, w in enumerate(top["word"])}, np.array([docs.count(), rare, *top["n"]], np.int64)
 
 
-def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY, common: int = COMMON) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): ``doc_id, n_words, score``, the mean log score of its words.
 
     Null and empty texts have no words and a null score.
@@ -87,11 +90,12 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
             pair, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
             of = model.value[1]
             gained = np.log(n / of[pair >> BITS]) - np.log(BACK_OFF * of[pair & (1 << BITS) - 1] / total)
-            yield pa.record_batch([batch.column("pair"), pa.array(gained.astype(np.float32))], names=["pair", "gain"])
+            yield pa.record_batch([batch.column("pair"), batch.column("n"), pa.array(gained.astype(np.float32))], names=["pair", "n", "gain"])
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each pair of a text, and one, with a pair of its own, for what its words score alone."""
+        """A row for each pair of a text that isn't common, and one, with a pair of its own, for all else it scores."""
         alone = np.log(BACK_OFF * np.maximum(model.value[1], 1) / total)
+        common_pairs, gains = frequent.value
         for batch in batches:
             at, rows = 0, batch.column("row").to_numpy()
             for texts in portions(batch.column("text")):
@@ -100,7 +104,13 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
                 keys, n = np.unique(np.repeat(np.arange(k), sizes) << 2 * BITS | pairs, return_counts=True)
                 owner, pairs = keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1
                 ids = batch.column("doc_id").slice(at, k)
-                base = np.bincount(np.repeat(np.arange(k), sizes), alone[words], k) / np.maximum(sizes, 1)
+                base = np.bincount(np.repeat(np.arange(k), sizes), alone[words], k)
+                if len(common_pairs):
+                    at_most = np.minimum(np.searchsorted(common_pairs, pairs), len(common_pairs) - 1)
+                    hit = common_pairs[at_most] == pairs
+                    base += np.bincount(owner[hit], gains[at_most[hit]] * n[hit], k)
+                    owner, pairs, n = owner[~hit], pairs[~hit], n[~hit]
+                base = base / np.maximum(sizes, 1)
                 none = pa.nulls(len(pairs), pa.float64())
                 yield pa.record_batch([
                     pa.array(np.concatenate([own[owner], own])), pa.array(np.concatenate([pairs, -1 - own])),
@@ -111,12 +121,15 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
 
     text = docs.select("text")
     known = text.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
-    known = save(known.mapInArrow(gain, "pair long, gain float"), "word-pairs")
+    known = save(known.mapInArrow(gain, "pair long, n long, gain float"), "word-pairs")
+    is_common = F.col("n") > total / common
+    top = known.filter(is_common).select("pair", "gain").toPandas().sort_values("pair")
+    frequent = docs.sparkSession.sparkContext.broadcast((top["pair"].to_numpy(np.int64), top["gain"].to_numpy(np.float64)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     exploded = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         explode, f"row long, pair long, n int, base double, doc_id {kind}")
     # Known pairs are unique, so even a very common one adds a single row to the hashed side.
-    found = exploded.join(known.hint("shuffle_hash"), "pair", "left").filter("gain is not null or base is not null")
+    found = exploded.join(known.filter(~is_common).select("pair", "gain").hint("shuffle_hash"), "pair", "left").filter("gain is not null or base is not null")
     sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"),
                                     F.max(F.when(F.col("base").isNotNull(), F.col("n"))).cast("long").alias("n_words"),
                                     F.max("base").alias("base"), F.coalesce(F.sum(F.col("gain") * F.col("n")), F.lit(0.0)).alias("gained"))

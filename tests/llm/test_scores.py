@@ -60,8 +60,9 @@ def test_language_model(odd_docs, no_docs):
     docs = odd_docs.dropna(subset="doc_id").dropDuplicates(["doc_id"])
     rows = docs.collect()
     expected = dict(zip([r.doc_id for r in rows], looped_scores([r.text for r in rows])))
-    found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
-    assert found == pytest.approx(expected, abs=1e-5)
+    for common in (1, 100, language_model.COMMON):  # none, some and all known pairs are scored where texts are read
+        found = {r.doc_id: r.score for r in language_model.score_texts(docs, common=common).collect()}
+        assert found == pytest.approx(expected, abs=1e-5)
     assert language_model.score_texts(odd_docs).count() == odd_docs.count()
     assert language_model.score_texts(no_docs).count() == 0
 
