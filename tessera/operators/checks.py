@@ -131,17 +131,28 @@ def unreferenced_count(parent: DataFrame, ref_column, child: DataFrame, column)
 
 
 def integrity_counts(child: DataFrame, column, parent: DataFrame, ref_column) -> DataFrame:
-    """Both directions of one reference in one row: orphan_rows, unreferenced_parents."""
-    a = orphan_count(child, column, parent, ref_column)
-    b = unreferenced_count(parent, ref_column, child, column)
-    return _one_row_pair(a, b)
+    """Both directions of one reference in one row, reading each side once.
 
-
-def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two single-row aggregates side by side (an equi-join on a constant key)."""
-    return (a.withColumn("_one", F.lit(1))
-            .join(b.withColumn("_one", F.lit(1)), "_one")
-            .drop("_one"))
+    ``orphan_rows`` and ``unreferenced_parents`` are as in :func:`orphan_count`
+    and :func:`unreferenced_count`; ``incomplete_parents`` are the unreferenced
+    ones with a NULL in the key, ``child_rows`` and ``parent_rows`` count all.
+    Rows of both sides are counted per key before and after one shuffle, so
+    neither a join nor a hot key puts many rows into a task.
+    """
+    n = len(_cols(column))
+    keys = [f"k{i}" for i in range(n)]
+    sides = [_key_struct(df, cols, "k").withColumns({"child": F.lit(c), "parent": F.lit(1 - c)})
+             for df, cols, c in ((child, column, 1), (parent, ref_column, 0))]
+    per_key = (sides[0].unionByName(sides[1]).groupBy(*keys)
+               .agg(F.sum("child").alias("child"), F.sum("parent").alias("parent"))
+               .withColumn("complete", _not_null("k", n)))
+    total = lambda name, rows=None: F.coalesce(
+        F.sum(name if rows is None else F.when(rows, F.col(name))), F.lit(0)).cast("bigint")
+    return per_key.agg(
+        total("child", F.col("complete") & (F.col("parent") == 0)).alias("orphan_rows"),
+        total("parent", ~F.col("complete") | (F.col("child") == 0)).alias("unreferenced_parents"),
+        total("parent", ~F.col("complete")).alias("incomplete_parents"),
+        total("child").alias("child_rows"), total("parent").alias("parent_rows"))
 
 
 # --------------------------------------------------------------------------

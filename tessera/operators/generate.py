@@ -272,11 +272,11 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
     cases, in that order; two derived rows with one id keep the first.  With a
     ``scope`` (a set of schema scope names) only cases whose tested table is
     in scope are kept.  ``defaults`` may override the built-in defaults; a
-    missing or unconvertible value keeps the built-in one.
+    missing, empty or unconvertible value keeps the built-in one.
     """
     d = dict(DEFAULTS)
     for k, v in (defaults or {}).items():
-        if k in d and v is not None:
+        if k in d and v not in (None, ""):
             try:
                 d[k] = type(DEFAULTS[k])(v) if not isinstance(DEFAULTS[k], _dt.date) else _dt.date.fromisoformat(str(v))
             except (TypeError, ValueError):
@@ -291,18 +291,20 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
         "kind", "schema", "table", "table_name", "column_names", "metric_id", "code",
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"),
         null_s.alias("ref_table"), null_s.alias("ref_column"), null_s.alias("rule_sql"),
+        null_s.alias("ref_columns"), null_s.alias("direction"),
         null_s.alias("target"), _describe(COMPLETENESS).alias("description"),
         F.lit(0).alias("_sub"), null_s.alias("_sub2"))
     uniq = uniqueness_cases(model_columns, metrics).select(
         "kind", "schema", "table", "table_name", "column_names", "metric_id", "code",
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"),
         null_s.alias("ref_table"), null_s.alias("ref_column"), null_s.alias("rule_sql"),
+        null_s.alias("ref_columns"), null_s.alias("direction"),
         null_s.alias("target"), _describe(UNIQUENESS).alias("description"),
         F.lit(0).alias("_sub"), null_s.alias("_sub2"))
     integ = integrity_cases(model_refs, metrics).select(
         "kind", "schema", "table", "table_name", "column_names", "metric_id", "code",
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"),
-        "ref_table", "ref_column", null_s.alias("rule_sql"),
+        "ref_table", "ref_column", null_s.alias("rule_sql"), "ref_columns", "direction",
         F.concat_ws(".", "ref_table", "ref_column").alias("target"),
         F.format_string("Integrity of %s (%s) against %s (%s), direction %s",
                         F.col("table_name"), F.col("column_names"), F.col("ref_table"),
@@ -312,12 +314,13 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
         "kind", "schema", "table", "table_name", "column_names", "metric_id", "code",
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"),
         null_s.alias("ref_table"), null_s.alias("ref_column"), null_s.alias("rule_sql"),
+        null_s.alias("ref_columns"), null_s.alias("direction"),
         null_s.alias("target"), _describe(DOCUMENTATION).alias("description"),
         F.lit(0).alias("_sub"), null_s.alias("_sub2"))
     rule = rule_cases(rules, model_columns).select(
         "kind", "schema", "table", "table_name", F.col("column_name").alias("column_names"),
         "metric_id", F.lit(RULE_CODE).alias("code"), "low", "high",
-        null_s.alias("ref_table"), null_s.alias("ref_column"), "rule_sql", "target",
+        null_s.alias("ref_table"), null_s.alias("ref_column"), "rule_sql", null_s.alias("ref_columns"), null_s.alias("direction"), "target",
         F.format_string("Business rule %s on %s.%s: rows where the predicate holds",
                         F.col("rule_id"), F.col("table_name"), F.col("column_name")).alias("description"),
         F.col("target_pos").alias("_sub"), F.col("rule_id").alias("_sub2"))
@@ -340,4 +343,5 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
         F.lit(created_on).cast("date").alias("created_on"), F.lit(None).cast("date").alias("updated_on"),
         F.lit(d["valid_from"]).cast("date").alias("valid_from"),
         F.lit(d["valid_until"]).cast("date").alias("valid_until"),
-        F.lit(version_id).cast("bigint").alias("version_id"), "kind", "ref_table", "ref_column", "rule_sql")
+        F.lit(version_id).cast("bigint").alias("version_id"), "kind", "ref_table", "ref_column", "rule_sql",
+        "ref_columns", "direction")

@@ -3,9 +3,10 @@
 Cases are triaged first (fatal cases abort the run, skipped ones are reported
 ``NOT_EVALUATED`` with their reason).  The runnable ones are grouped by
 audited table: every completeness and business-rule case of a table is
-measured in **one** aggregation (one scan), uniqueness and integrity cases
-each take one keyed aggregation, and all documentation cases share one join
-with the catalog, straight from the selection.  The table measures are
+measured in **one** aggregation (one scan), each uniqueness case takes one
+keyed aggregation, both directions of a reference share one, and all
+documentation cases share one join with the catalog, straight from the
+selection.  The table measures are
 computed as one Spark job; if it fails at run time, each group and then each
 case is retried alone, so one bad case never stops the others.  Only the
 definitions of table-measured cases and their measures (one number each)
@@ -26,10 +27,10 @@ from tessera.functions.times import ntz_lit
 from tessera.operators import checks
 from tessera.operators.selection import triage_cases
 from tessera.session import ensure_rdd_checkpoint_dir
-from tessera.sources.tables import TableSet
+from tessera.sources.tables import TableSet, resolve_name
 
 NOT_EVALUABLE = "not evaluable"
-REVERSE_MARKER = "direction reverse"
+REVERSE = "reverse"
 MEASURE_SCHEMA = "case_id string, value double, evaluable boolean"
 
 
@@ -52,8 +53,8 @@ def _measure_rows(df: DataFrame, pairs) -> DataFrame:
     return df.select(F.inline(arr))
 
 
-def _table_parts(df: DataFrame, cases: list, tables: TableSet) -> tuple[list[_Part], list[str]]:
-    """Measures of one audited table's cases, and the ids that cannot be evaluated."""
+def _table_parts(df: DataFrame, cases: list) -> tuple[list[_Part], list[str]]:
+    """Measures of one audited table's own cases, and the ids that cannot be evaluated."""
     columns = {c.upper(): c for c in df.columns}
     bad: list[str] = []
     fused_items = []  # (case_id, aggregate column, kind)
@@ -73,8 +74,6 @@ def _table_parts(df: DataFrame, cases: list, tables: TableSet) -> tuple[list[_Pa
         elif kind == UNIQUENESS:
             u = checks.uniqueness(df, phys)
             parts.append(_Part([c["case_id"]], _measure_rows(u, [(c["case_id"], F.col("duplicate_percent"))])))
-        elif kind == INTEGRITY:
-            parts.append(_integrity_part(df, phys, c, tables))
     for (cid, _), expr in zip(rules, checks.analyse_predicates(df, [p for _, p in rules])):
         if expr is None:
             bad.append(cid)
@@ -100,21 +99,39 @@ def _table_parts(df: DataFrame, cases: list, tables: TableSet) -> tuple[list[_Pa
     return parts, bad
 
 
-def _integrity_part(df: DataFrame, phys: list[str], c, tables: TableSet) -> _Part:
-    ref = tables.scan_table(c["t_ref_table"] or "")
-    ref_cols = [x.strip().upper() for x in (c["t_ref_column"] or "").split(",")]
-    if ref is None:
-        return _Part([c["case_id"]], None)
-    ref_map = {x.upper(): x for x in ref.columns}
-    if any(x not in ref_map for x in ref_cols) or len(ref_cols) != len(phys):
-        return _Part([c["case_id"]], None)
-    rphys = [ref_map[x] for x in ref_cols]
-    reverse = REVERSE_MARKER in (c["description"] or "")
-    if reverse:
-        m = checks.unreferenced_count(df, phys, ref, rphys).select(F.col("unreferenced_parents").alias("v"))
-    else:
-        m = checks.orphan_count(df, phys, ref, rphys).select(F.col("orphan_rows").alias("v"))
-    return _Part([c["case_id"]], _measure_rows(m, [(c["case_id"], F.col("v"))]))
+def _physical(tables: TableSet, table: str | None, columns: str | None) -> tuple | None:
+    """Where a table and columns named by a case really are: (schema, table) and column names, or None."""
+    df = tables.scan_table(table or "")
+    if df is None:
+        return None
+    known = {c.upper(): c for c in df.columns}
+    wanted = [c.strip().upper() for c in (columns or "").split(",")]
+    return (resolve_name(table, tables.home_schema), tuple(known[c] for c in wanted)) if all(c in known for c in wanted) else None
+
+
+def reference_counts(cases: list, tables: TableSet) -> tuple[list[tuple[list, DataFrame]], list]:
+    """Counts of every reference that integrity cases name, and the cases that cannot be measured.
+
+    Cases of one reference, forward or reverse, share a pair of their list and
+    the row of :func:`tessera.operators.checks.integrity_counts`.
+    """
+    shared, bad = {}, []
+    for c in cases:
+        ends = [_physical(tables, c["table_name"], c["column_names"]), _physical(tables, c["t_ref_table"], c["t_ref_columns"])]
+        if None in ends or len(ends[0][1]) != len(ends[1][1]):
+            bad.append(c)
+        else:
+            shared.setdefault(tuple(ends[::-1] if c["direction"] == REVERSE else ends), []).append(c)
+    return [(same, checks.integrity_counts(tables.get(*child), list(columns), tables.get(*parent), list(ref_columns)))
+            for ((child, columns), (parent, ref_columns)), same in shared.items()], bad
+
+
+def _reference_parts(cases: list, tables: TableSet) -> tuple[list[_Part], list[str]]:
+    """Measures of all integrity cases, and the ids that cannot be evaluated."""
+    counted, bad = reference_counts(cases, tables)
+    value = lambda c: F.col("unreferenced_parents" if c["direction"] == REVERSE else "orphan_rows")
+    return [_Part([c["case_id"] for c in same], _measure_rows(counts, [(c["case_id"], value(c)) for c in same]))
+            for same, counts in counted], [c["case_id"] for c in bad]
 
 
 def _documentation_measures(triaged: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -187,20 +204,24 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
     triaged = triaged.withColumnRenamed("case_id", "registered_id").withColumnRenamed("row_key", "case_id")
     # Definitions of the cases measured on audited tables are needed to build
     # their expressions; documentation cases are measured by a join instead.
+    # Registries from before these columns hold forward cases of single columns.
+    stored = lambda name: F.col(name) if name in triaged.columns else F.lit(None).cast("string")
     defs = (triaged.where((F.col("disposition") == "runnable") & (F.col("kind") != DOCUMENTATION))
-            .select("case_id", "kind", "table_name", "column_names", "t_ref_table", "t_ref_column",
-                    "t_rule_sql", "high", "description").collect())
+            .select("case_id", "kind", "table_name", "column_names", "t_ref_table", "t_rule_sql",
+                    F.coalesce(stored("ref_columns"), "t_ref_column").alias("t_ref_columns"),
+                    stored("direction").alias("direction")).collect())
     by_table: dict[str, list] = {}
     for c in defs:
-        by_table.setdefault((c["table_name"] or "").strip().upper(), []).append(c)
-    parts: list[_Part] = []
-    measures: list[tuple] = []
+        if c["kind"] != INTEGRITY:
+            by_table.setdefault((c["table_name"] or "").strip().upper(), []).append(c)
+    parts, bad = _reference_parts([c for c in defs if c["kind"] == INTEGRITY], tables)
+    measures: list[tuple] = [(cid, None, False) for cid in bad]
     for name, cases in by_table.items():
         df = tables.scan_table(name)
         if df is None:
             measures += [(c["case_id"], None, False) for c in cases]
             continue
-        table_parts, bad = _table_parts(df, cases, tables)
+        table_parts, bad = _table_parts(df, cases)
         parts += table_parts
         measures += [(cid, None, False) for cid in bad]
     measures += _evaluate(parts, spark)

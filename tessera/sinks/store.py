@@ -39,7 +39,8 @@ REGISTRY_SCHEMAS = {
     "test_cases": "case_id string, name string, source_id int, table_name string, column_names string, "
                   "metric_id string, origin string, description string, weight double, frequency string, "
                   "low double, high double, created_on date, updated_on date, valid_from date, valid_until date, "
-                  "version_id bigint, kind string, ref_table string, ref_column string, rule_sql string",
+                  "version_id bigint, kind string, ref_table string, ref_column string, rule_sql string, "
+                  "ref_columns string, direction string",
 }
 
 
@@ -87,8 +88,13 @@ class Warehouse:
     # ---------------------------------------------------------------- registries
 
     def base_table(self, name: str) -> DataFrame | None:
+        """The base snapshot, with NULL in registry columns that it lacks."""
         path = self.base.get(name)
-        return None if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return None
+        base = self.spark.read.parquet(path)
+        missing = [c.split() for c in REGISTRY_SCHEMAS.get(name, "").split(", ") if c and c.split()[0] not in base.columns]
+        return base.withColumns({c: F.lit(None).cast(kind) for c, kind in missing})
 
     def read(self, name: str) -> DataFrame:
         """The registry table: base snapshot plus every committed append."""

@@ -31,7 +31,7 @@ def test_suite_checks_of_one_table_share_a_scan(spark, sf0001):
         {"case_id": "d", "kind": "VALIDATION_METIER", "column_names": "C_MKTSEGMENT",
          "t_rule_sql": "{column} NOT IN ('AUTOMOBILE')"},
     ]
-    parts, bad = suite._table_parts(customer, defs, tables)
+    parts, bad = suite._table_parts(customer, defs)
     assert bad == [] and len(parts) == 1
     text = plan_text(parts[0].frame)
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
