@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA, norm
-from tessera.operators import checks, lineage, profile, quarantine
+from tessera.operators import checks, discover, lineage, profile, quarantine
 from tessera.rules import RULES_BY_ID, SALES_RULES, predicate_sql
 from tessera.session import new_run_dir
 from tessera.sources.tables import HOME_TABLES, TableSet, column_catalog, read_table
@@ -196,6 +196,17 @@ def orphan_counts_home(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely references among the home tables, from their values alone.
+
+    The tables are looked up in the session catalog, where this job first
+    registers the files of ``data_dir`` as temporary views.
+    """
+    for name in HOME_TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return discover.discover_references(TableSet.from_catalog(spark), HOME_SCHEMA, HOME_TABLES)
+
+
 def transitive_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose chain lineitem -> orders -> customer -> nation -> region breaks at any level."""
     def r(name):

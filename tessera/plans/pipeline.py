@@ -24,26 +24,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA
-from tessera.operators import generate, reports, selection, suite
+from tessera.functions.outcomes import verdict
+from tessera.operators import generate, releases, reports, selection, suite
 from tessera.sinks import registry
 from tessera.sinks.store import Warehouse
 from tessera.sources.reports import parse_reports
 from tessera.sources.tables import TableSet
 
+#: Columns of a declared model's tables that cases are derived from.
+REGISTERED_MODEL = {
+    "columns": "schema_name string, table_name string, column_name string, ordinal int, is_pk boolean, not_null boolean",
+    "rules": "rule_id string, name string, description string, formula string, targets array<struct<schema_name: string, "
+             "table_name: string, column_name: string, rule_sql: string, low: double, high: double>>",
+}
+
 
 def generate_register_cases(wh: Warehouse, model_columns: DataFrame, model_refs: DataFrame,
                             rules: DataFrame, project: str, version: str, target_schema: str | None,
-                            now: _dt.datetime, source_id: int = 1, scope=None) -> DataFrame:
+                            now: _dt.datetime, source_id: int = 1, scope=None, defaults: dict | None = None,
+                            repo_url: str | None = None, repo_tag: str | None = None) -> DataFrame:
     """Stage one; returns the rows appended to the case registry."""
-    versions = registry.register_versions(wh, [(project, version, target_schema)], now)
+    versions = registry.register_versions(wh, [(project, version, target_schema)], now, repo_url, repo_tag)
     version_id = versions.select("version_id").collect()[0][0]
     registry.register_rule_metrics(wh, rules, model_columns, now)
     cases = generate.generate_cases(model_columns, model_refs, rules, wh.read("metrics"),
                                     version_id=version_id, source_id=source_id, scope=scope,
-                                    created_on=now.date())
+                                    created_on=now.date(), defaults=defaults)
     return registry.insert_new_cases(wh, cases)
 
 
+def upgrade_model_version(wh: Warehouse, model_columns: DataFrame, model_refs: DataFrame, rules: DataFrame,
+                          project: str, version: str, target_schema: str | None, replaced: int,
+                          now: _dt.datetime, **options) -> DataFrame:
+    """Release a model version and compare its cases with those of the version it replaces.
+
+    ``replaced`` is that version's id; ``options`` are those of
+    :func:`generate_register_cases`.  See :func:`tessera.operators.releases.compare_cases`
+    for the result.  A second run appends nothing and returns the same.
+    """
+    metrics = wh.read("metrics").select("metric_id", "name", "code")
+    generate_register_cases(wh, model_columns, model_refs, rules, project, version, target_schema, now, **options)
+    released = registry.resolve_versions(wh.spark, wh.read("model_versions"), [(project, version, target_schema)], now).first()["version_id"]
+    cases = wh.read("test_cases").where(F.col("origin") == generate.GENERATED_ORIGIN)
+    return releases.compare_cases(cases.where(F.col("version_id") == replaced), cases.where(F.col("version_id") == released), metrics)
+
+
+def check_references(wh: Warehouse, tables: TableSet, model_refs: DataFrame, now: _dt.datetime,
+                     version_id: int = 1) -> DataFrame:
+    """Register both integrity cases of each declared reference and measure them on whole keys.
+
+    Returns ``direction, table_name, column_names, ref_table, ref_columns,
+    n_rows, value, status``: rows of the tested table, and those without a NULL
+    in the key that match no row of the other table.  References whose tables
+    or columns can't be found have NULL counts and status ERROR.
+    """
+    spark = wh.spark
+    none = lambda name: spark.createDataFrame([], REGISTERED_MODEL[name])
+    cases = generate.generate_cases(none("columns"), model_refs, none("rules"), wh.read("metrics"), version_id, created_on=now.date())
+    registry.insert_new_cases(wh, cases)
+    named = wh.read("test_cases").join(cases.select("case_id"), "case_id", "left_semi").select(
+        "table_name", "column_names", "direction", F.col("ref_table").alias("t_ref_table"), F.col("ref_columns").alias("t_ref_columns"), "low", "high")
+    counted, unknown = suite.reference_counts(named.collect(), tables)  # definitions, one for each end of a reference
+    rows = [(c, None, None) for c in unknown]
+    for same, counts in counted:
+        n = counts.first()
+        rows += [(c, n["parent_rows"], n["unreferenced_parents"] - n["incomplete_parents"]) if c["direction"] == suite.REVERSE
+                 else (c, n["child_rows"], n["orphan_rows"]) for c in same]
+    found = spark.createDataFrame(
+        [(c["direction"], c["table_name"], c["column_names"], c["t_ref_table"], c["t_ref_columns"], n, value, c["low"], c["high"]) for c, n, value in rows],
+        "direction string, table_name string, column_names string, ref_table string, ref_columns string, n_rows bigint, value bigint, low double, high double")
+    return found.withColumn("status", verdict(F.col("value").cast("double"), F.col("low"), F.col("high"))).drop("low", "high")
+
+
 def run_active_suite(wh: Warehouse, tables: TableSet, catalog: DataFrame, schema: str = HOME_SCHEMA,
                      version_id: int = 1, as_of=None, executed_at=None, allow_legacy: bool = True,
                      on_fatal: str = "abort") -> DataFrame:

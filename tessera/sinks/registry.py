@@ -58,13 +58,16 @@ def resolve_versions(spark: SparkSession, existing: DataFrame, wanted, now) -> D
         F.col("match_id").isNull().alias("created")).orderBy("ord")
 
 
-def register_versions(wh: Warehouse, wanted, now) -> DataFrame:
-    """Get or create version ids; missing triples are appended to ``model_versions``."""
+def register_versions(wh: Warehouse, wanted, now, repo_url: str | None = None, repo_tag: str | None = None) -> DataFrame:
+    """Get or create version ids; missing triples are appended to ``model_versions``.
+
+    New rows carry the address and tag of the repository that holds the model.
+    """
     existing = wh.read("model_versions")
     resolved = _materialize(wh, resolve_versions(wh.spark, existing, wanted, now), "resolved_versions")
     new_rows = resolved.where("created").select(
-        "version_id", "project", "version", F.lit(None).cast("string").alias("repo_url"),
-        F.lit(None).cast("string").alias("repo_tag"), "target_schema",
+        "version_id", "project", "version", F.lit(repo_url).cast("string").alias("repo_url"),
+        F.lit(repo_tag).cast("string").alias("repo_tag"), "target_schema",
         ntz_lit(now).alias("created_at"))
     wh.append("model_versions", new_rows)
     return resolved.drop("ord")

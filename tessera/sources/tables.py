@@ -3,8 +3,8 @@
 Audited tables are addressed the way registry rows name them: ``TABLE``,
 ``SCHEMA.TABLE`` or ``DATABASE.SCHEMA.TABLE``, trimmed and case-insensitive.
 A :class:`TableSet` maps each schema to a folder of Parquet tables (one
-``<table>.parquet`` per table, lower-case names) or to DataFrames supplied by
-the caller.
+``<table>.parquet`` per table, lower-case names), to a database of the session
+catalog, or to DataFrames supplied by the caller.
 """
 
 from __future__ import annotations
@@ -47,8 +47,9 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, folders: dict[str, str] | None = None,
                  frames: dict[tuple[str, str], DataFrame] | None = None,
-                 home_schema: str = HOME_SCHEMA):
+                 home_schema: str = HOME_SCHEMA, databases: dict[str, str | None] | None = None):
         self.spark = spark
+        self.databases = {k.upper(): v for k, v in (databases or {}).items()}
         self.folders = {k.upper(): v for k, v in (folders or {}).items()}
         self.frames = {(s.upper(), t.upper()): df for (s, t), df in (frames or {}).items()}
         self.home_schema = home_schema
@@ -59,16 +60,27 @@ class TableSet:
         """The home schema read from one folder of Parquet tables."""
         return cls(spark, folders={home_schema: root}, home_schema=home_schema)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, schema: str = HOME_SCHEMA, database: str | None = None) -> "TableSet":
+        """A schema whose tables and views are those of a catalog database (None: the current one and temporary views)."""
+        return cls(spark, databases={schema: database}, home_schema=schema)
+
+    def _read(self, schema: str, table: str) -> DataFrame:
+        if schema in self.databases:
+            database = self.databases[schema]
+            return self.spark.table(f"`{table.lower()}`" if database is None else f"`{database}`.`{table.lower()}`")
+        return read_table(self.spark, self.folders[schema], table.lower())
+
     def get(self, schema: str, table: str) -> DataFrame | None:
         key = (schema.upper(), table.upper())
         if key in self.frames:
             return self.frames[key]
-        if key in self._missing or key[0] not in self.folders:
+        if key in self._missing or key[0] not in self.folders and key[0] not in self.databases:
             return None
         if not (_IDENT.match(key[0]) and _IDENT.match(key[1])):
             return None
         try:
-            df = read_table(self.spark, self.folders[key[0]], key[1].lower())
+            df = self._read(*key)
             df.schema  # resolve now: a missing path fails here, not in a later job
         except AnalysisException:
             self._missing.add(key)
