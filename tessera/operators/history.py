@@ -203,9 +203,10 @@ def suggest_bounds(history: DataFrame, min_values: int = 20, low_q: float = 0.01
     smallest value and ``high`` the ceil(high_q * n)-th.
 
     The ranks are exact but never need all values of a case in one task:
-    approximate cut points split each case's values into about ``n_buckets``
-    value ranges, a count per (case, range) locates the range that holds each
-    wanted rank, and only the values of that one range are ranked.
+    repeated values shrink to one row with their number, approximate cut
+    points split each case's values into about ``n_buckets`` value ranges, a
+    count per (case, range) locates the range that holds each wanted rank, and
+    running counts over the distinct values of that one range find the value.
     """
     vals = (history.where(F.col("status").isin(OK, KO) & F.col("value").isNotNull() & ~F.isnan("value"))
             .select("case_id", "executed_at", "value", "status").distinct()
@@ -219,9 +220,12 @@ def suggest_bounds(history: DataFrame, min_values: int = 20, low_q: float = 0.01
                     F.ceil(F.col("n") * F.lit(low_q)).alias("k_low"),
                     F.ceil(F.col("n") * F.lit(high_q)).alias("k_high")))
     # bucket b holds values v with cuts[b-1] < v <= cuts[b] (b counted from 0)
-    bucketed = vals.join(cuts, "case_id").withColumn(
-        "b", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
-    per_bucket = bucketed.groupBy("case_id", "b").agg(F.count(F.lit(1)).alias("c"))
+    counted = vals.groupBy("case_id", "value").agg(F.count(F.lit(1)).alias("times"))
+    # Partitioned anew, so that a busy case can be split where it is joined.
+    bucketed = (counted.join(cuts.select("case_id", "cuts"), "case_id")
+                .select("case_id", "value", "times", F.size(F.filter("cuts", lambda c: c < F.col("value"))).alias("b"))
+                .repartition("case_id", "b"))
+    per_bucket = bucketed.groupBy("case_id", "b").agg(F.sum("times").alias("c"))
     w = Window.partitionBy("case_id").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = (per_bucket.withColumn("upto", F.sum("c").over(w))
              .withColumn("before", F.col("upto") - F.col("c"))
@@ -233,9 +237,10 @@ def suggest_bounds(history: DataFrame, min_values: int = 20, low_q: float = 0.01
                    .select("case_id", "b", F.lit("high").alias("which"),
                            (F.col("k_high") - F.col("before")).alias("r"))))
     inside = bucketed.join(targets.select("case_id", "b").distinct(), ["case_id", "b"], "left_semi")
-    wr = Window.partitionBy("case_id", "b").orderBy("value")
-    ranked = inside.withColumn("rn", F.row_number().over(wr))
-    picked = ranked.join(targets, ["case_id", "b"]).where(F.col("rn") == F.col("r"))
+    wr = Window.partitionBy("case_id", "b").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("last_rank", F.sum("times").over(wr))
+    picked = ranked.join(targets, ["case_id", "b"]).where(
+        (F.col("r") <= F.col("last_rank")) & (F.col("r") > F.col("last_rank") - F.col("times")))
     out = picked.groupBy("case_id").agg(
         F.max(F.when(F.col("which") == "low", F.col("value"))).alias("low"),
         F.max(F.when(F.col("which") == "high", F.col("value"))).alias("high"))

@@ -45,7 +45,8 @@ def value_anomalies(history: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     center = r.groupBy("case_id").agg(F.percentile_approx("value", 0.5, 10000).alias("median"),
                                       F.stddev_pop("value").alias("sd"), F.count(F.lit(1)).alias("n_values"))
     dev = r.join(center, "case_id").withColumn("absdev", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy("case_id").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
+    # Partitioned anew, so that a busy case can be split where it is joined and shrinks before it is gathered.
+    mad = dev.select("case_id", "executed_at", "absdev").repartition("case_id", "executed_at").groupBy("case_id").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
     scored = dev.join(mad, "case_id")
     spread = F.when(F.col("mad") > 0, F.col("mad") * MAD_TO_SIGMA).otherwise(F.col("sd"))
     score = F.when(spread > 0, F.col("absdev") / spread).when(F.col("absdev") > 0, F.lit(float("inf"))) \

@@ -8,6 +8,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import math
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.kinds import OTHER, UNIQUENESS, classify_kind
 from tessera.operators import checks, generate, reports, selection
+from tessera.operators import history as hist
 from tessera.operators.checks import RulePredicate
 
 
@@ -284,3 +286,14 @@ def test_reports_read_from_a_folder_of_files(spark):
     assert raw.count() == 3 and raw.select("report_id").distinct().count() == 3
     got = sorted((r["name"], r["n_attributes"]) for r in read_scan_reports(raw).collect())
     assert got == [("x", 0), ("y", 0), ("z", 2)]
+
+
+def test_bounds_where_one_value_dominates(spark):
+    """Ranks found by running counts agree with sorted values."""
+    values = {"busy": [0.0] * 900 + [float(i % 37 - 5) for i in range(300)], "even": [i / 7 for i in range(50)], "few": [1.0] * 19}
+    start = dt.datetime(2026, 1, 1)
+    rows = [(case, start + dt.timedelta(minutes=i), v, "OK") for case, found in values.items() for i, v in enumerate(found)]
+    history = spark.createDataFrame(rows, "case_id string, executed_at timestamp_ntz, value double, status string")
+    rank = lambda found, q: sorted(found)[math.ceil(q * len(found)) - 1]
+    got = {r["case_id"]: (r["n_values"], r["low"], r["high"]) for r in hist.suggest_bounds(history).collect()}
+    assert got == {c: (len(v), rank(v, 0.01), rank(v, 0.99)) for c, v in values.items() if c != "few"}
