@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.jobs import audit, pipeline as jobs
 from tessera.operators import discover, releases
-from tessera.plans import pipeline
+from tessera.plans import migration, pipeline
 from tessera.session import new_run_dir
 from tessera.sinks.store import Warehouse
 from tessera.sources.tables import TableSet, read_table
@@ -78,3 +78,29 @@ def test_composite_reference(spark):
     rows = pipeline.check_references(wh, tables, refs, dt.datetime(2026, 1, 1)).collect()
     found = {r.direction: (r.table_name, r.column_names, r.n_rows, r.value, r.status) for r in rows if r.status != "ERROR"}
     assert len(rows) == 4 and found == {"forward": ("S.C", "A,B", 4, 2, "KO"), "reverse": ("S.P", "X,Y", 3, 1, "KO")}
+
+
+def test_legacy_cases_move_once(spark, odd):
+    wh = jobs.warehouse(spark, odd)
+    results = lambda: [(r.case_id, r.executed_at, str(r.value), r.status) for r in wh.history().collect()]  # text, as NaN differs from itself
+    before = set(results())
+    rows = migration.migrate_legacy_cases(wh, 2).collect()
+    assert len({(r.case_id, r.kind, r.new_case_id) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.n_results == sum(x[0] == r.case_id for x in before)
+        assert (r.state == "unusable") == (r.new_case_id is None)
+    new_ids = {}
+    for r in rows:
+        if r.new_case_id:
+            new_ids.setdefault(r.case_id, set()).add(r.new_case_id)
+    cases = {r.case_id for r in wh.read("test_cases").collect()}
+    after = results()
+    assert set().union(*new_ids.values()) <= cases
+    assert {x[:2] for x in after} == {(i, x[1]) for x in before for i in new_ids.get(x[0], {x[0]})}
+    targets = {r.new_case_id for r in rows if r.new_case_id != r.case_id}  # some already had their new id
+    moved = [x[:2] for x in after if x[0] in targets]
+    assert len(moved) == len(set(moved))
+    n = wh.read("test_cases").count()
+    again = migration.migrate_legacy_cases(wh, 2).collect()
+    assert wh.read("test_cases").count() == n and not any(r.n_results for r in again if r.new_case_id not in (None, r.case_id))
+    assert sorted(map(str, results())) == sorted(map(str, after))
