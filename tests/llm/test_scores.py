@@ -47,7 +47,7 @@ def test_odd_documents_get_scores(odd_docs, no_docs, model):
 
 
 def looped_scores(texts):
-    """Word by word, with every word in the vocabulary."""
+    """Word by word, with a count for every word."""
     split = [(t or "").lower().split() for t in texts]
     one, two = Counter(w for x in split for w in x), Counter(p for x in split for p in zip([None, *x], x))
     total = one.total()
@@ -67,6 +67,17 @@ def test_language_model(odd_docs, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    # Made-up texts: pairs of two frequent, two rare, and one word of each kind, some of them repeated.
+    texts = ["the cat sat on the mat", "the cat sat", "zig zag the end", "zig zag the", "the zog", "only here", "on zig on zig", "the the the"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    expected = dict(enumerate(looped_scores(texts)))
+    for vocabulary in (0, 3):
+        for common in (1, language_model.COMMON):
+            found = {r.doc_id: r.score for r in language_model.score_texts(docs, vocabulary, common).collect()}
+            assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_fingerprints_recover_all_differences():
     rng = np.random.default_rng(3)
     texts = [" ".join(rng.choice(["a", "b", "c", "dd", "e\n"], n)) for n in (0, 1, 5, 50, 500, 5000)]
