@@ -1,8 +1,10 @@
 """Byte-level BPE encoding and decoding that reuses shared passages.
 
 A rolling hash over a few bytes cuts texts where their content says so, so
-that a passage is cut alike in every document that holds it.  Each distinct
-chunk is encoded once, except for its rims: a cut may fall inside a token.
+that a passage is cut alike in every document that holds it.  A Python worker
+encodes a chunk once for as long as its cache keeps it; other workers encode it
+again, as sharing chunks through a table would shuffle all text and its ids.
+A chunk's rims are left out of this: a cut may fall inside a token.
 Tokens never reach over a blank that follows other than white space, so the
 text between the last such blank before a cut and the first one after it is
 encoded anew; there both sides agree exactly with an encoding of the whole.
