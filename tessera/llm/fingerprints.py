@@ -6,6 +6,10 @@ digests, sum of their checks).  Subtracting the tables of two versions leaves
 the digests that only one of them has.  A cell with a single digest reveals
 it; taking it out of its other cells reveals more, until none is left.  If
 some can't be told apart, the tables are made twice as large.
+
+Short texts have few passages, so their single words are compared too, but only
+with those of other short texts.  In a fingerprint they have a table of their
+own, after that of the passages, which is alike for texts of any length.
 """
 
 from __future__ import annotations
@@ -19,13 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words in a passage, and characters of texts so short that their single words count too.
+#: Words in a passage, and characters from which a text isn't short.
 WORDS, SHORT = 4, 200
 #: Cells that each digest is in, and cells in each of as many parts of a fingerprint and of a first comparison.
 COPIES, CELLS, FIRST_CELLS = 3, 8, 64
 #: Characters handled at a time.
 PORTION = 2_000_000
 PASSAGES = re.compile(rb"(?:[^\s]+[^\S\n]*){1,%d}\n?" % WORDS)
+SINGLE_WORDS = re.compile(rb"\S+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,13 +40,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def digests(text: str) -> np.ndarray:
-    """A 64-bit digest of each passage; a repeated passage has another one each time."""
+def digests(text: str, *kinds: re.Pattern) -> np.ndarray:
+    """A 64-bit digest of each passage, or of each part of the given kinds; a repeated one has another each time."""
     raw = text.encode()
-    passages = PASSAGES.findall(raw)
-    if len(text) < SHORT:
-        passages += raw.split()
-    found = np.array([xxhash.xxh64_intdigest(x) for x in passages], np.uint64)
+    found = np.array([xxhash.xxh64_intdigest(x) for kind in kinds or (PASSAGES,) for x in kind.findall(raw)], np.uint64)
     if len(found) < 2:
         return found
     order = np.argsort(found, kind="stable")
@@ -119,6 +121,24 @@ def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return np.where(both == 0, 1.0, (both - apart) / np.maximum(both + apart, 1))
 
 
+def _fingerprints(texts: list[str], passages: list[np.ndarray]) -> list[str]:
+    """Tables of the texts' passages, each short text's followed by one of its single words."""
+    found, short = sketches(passages), [i for i, t in enumerate(texts) if len(t) < SHORT]
+    if short:
+        for i, words in zip(short, sketches([digests(texts[i], SINGLE_WORDS) for i in short]), strict=True):
+            found[i] += words
+    return found
+
+
+def _alike(texts: list[str], others: list[str], passages: list[np.ndarray], other_passages: list[np.ndarray]) -> np.ndarray:
+    """Likeness of each text to another by their passages and, if both are short, their single words."""
+    pairs = [*zip(passages, other_passages, strict=True)]
+    for i, both in enumerate(zip(texts, others, strict=True)):
+        if max(map(len, both)) < SHORT:
+            pairs[i] = tuple(digests(t, PASSAGES, SINGLE_WORDS) for t in both)
+    return likeness(pairs)
+
+
 def _compared(rows: list[tuple], following: list[str]) -> pd.DataFrame:
     """Fingerprints of some rows, compared with the texts after them."""
     texts = [text for _, text in rows]
@@ -126,8 +146,8 @@ def _compared(rows: list[tuple], following: list[str]) -> pd.DataFrame:
     own, other, after = ([digests(t) for t in x] for x in (texts, edited, following))
     return pd.DataFrame({
         "doc_id": pd.Series([i for i, _ in rows], dtype=object), "n_chars": [len(t) for t in texts], "edited": edited,
-        "fingerprint": sketches(own), "edited_fingerprint": sketches(other),
-        "near_edited": likeness([*zip(own, other, strict=True)]), "near_next": likeness([*zip(own, after, strict=True)])})
+        "fingerprint": _fingerprints(texts, own), "edited_fingerprint": _fingerprints(edited, other),
+        "near_edited": _alike(texts, edited, own, other), "near_next": _alike(texts, following, own, after)})
 
 
 def edited_versions(docs: DataFrame) -> DataFrame:

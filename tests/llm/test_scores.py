@@ -96,3 +96,12 @@ def test_edited_versions(odd_docs, no_docs):
     assert {r.doc_id: r.edited for r in rows} == expected and len(rows) == len(ordered)
     assert fingerprints.edited_versions(odd_docs).count() == odd_docs.count()
     assert fingerprints.edited_versions(no_docs).count() == 0
+
+
+def test_short_and_long_versions_are_compared_alike(spark):
+    long = " ".join(f"word{i:02}" for i in range(30))  # made up; its edited version is short
+    docs = spark.createDataFrame([(2, long), (1, "brief end")], "doc_id long, text string")
+    row = fingerprints.edited_versions(docs).filter("doc_id = 2").first()
+    assert len(row.edited) < fingerprints.SHORT <= len(long)
+    assert row.near_edited == pytest.approx(5 / 9)  # passages of four words: eight and six, five of them shared
+    assert row.edited_fingerprint.startswith(fingerprints.sketches([fingerprints.digests(row.edited)])[0])
