@@ -89,7 +89,7 @@ class ToxicityModel:
         return self._found
 
     def sign(self, word: str) -> tuple[str | None, float]:
-        """A word's sign and weight: an insult if it begins with a learned stem."""
+        """A word's sign and weight: an insult if it begins with a learned stem or is a learned short word."""
         for n in STEM:
             if (weight := self.stems.get(word[:n])) is not None:
                 return "insult", weight
@@ -125,8 +125,9 @@ class ToxicityModel:
 
 
 def _stems(text: str) -> set[str]:
+    """Beginnings of the text's words; words too short for a stem are whole, without those that are other signs."""
     words = set(WORD.findall(text.lower()))
-    return {word[:n] for n in STEM for word in words if len(word) >= n}
+    return {word[:n] for n in STEM for word in words if len(word) >= n} | {word for word in words - WORD_SIGNS.keys() if len(word) < STEM[0]}
 
 
 def learn_stems(sample: DataFrame) -> dict[str, float]:

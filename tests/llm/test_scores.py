@@ -35,6 +35,15 @@ def test_grammar_weighs_clauses(model):
     assert model.score("You idiot, you moron") > model.score("A fine day")
 
 
+def test_short_insults_are_learned_as_whole_words(spark):
+    # Texts and labels made up for the test.
+    rows = [(f"you {w} number {i}", float(w == "git")) for i in range(8) for w in ("git", "gitter")]
+    stems = toxicity.learn_stems(spark.createDataFrame(rows, "text string, label double"))
+    assert [*stems] == ["git"]
+    learned = toxicity.ToxicityModel(stems)
+    assert learned.evidence("What a git!") > 0 == learned.evidence("A gitter and a digit")
+
+
 def test_odd_documents_get_scores(odd_docs, no_docs, model):
     labels = odd_docs.selectExpr("doc_id", "cast(doc_id % 2 as int) label").dropna()
     voters = quality.fit_voters(odd_docs, labels)
