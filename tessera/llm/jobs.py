@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, fingerprints, language_model, mixing, quality, simhash, token_sequences, toxicity, url_rules
+from tessera.llm import bpe, exact_dedup, fingerprints, language_model, languages, mixing, quality, simhash, token_sequences, toxicity, url_rules
 from tessera.llm.tables import held_out, save, words_in
 from tessera.session import new_run_dir
 
@@ -112,3 +112,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def wording_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usual each document's wording is in the whole corpus."""
     return language_model.score_texts(_read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the two thirds of them that aren't held out for testing."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    tested = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = languages.fit_languages(docs, F.coalesce(~tested, F.lit(False)))
+    found = languages.identify_languages(docs.drop("lang"), model)
+    return found.select("doc_id", F.coalesce(tested, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
