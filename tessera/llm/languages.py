@@ -17,13 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.encoding import portions
 from tessera.llm.tables import save
 
-#: Texts learned from at most for each language, their clusters, and hashed terms.
+#: Texts learned from for each language (about), their clusters, and hashed terms.
 MAX_LEARNED, CLUSTERS, TERMS = 400, 4, 1 << 13
 #: Share of a centroid's own texts that its radius leaves out.
 OUTSIDE = 0.01
@@ -100,22 +100,17 @@ class LanguageModel:
 
 
 def learned_sample(docs: DataFrame, learn: Column, most: int) -> DataFrame:
-    """``text, lang`` of up to ``most`` rows for each language: those with the least hash of the id.
-
-    Spark applies the limit before rows are shuffled, so a frequent language
-    costs no task more than that.
-    """
-    ranked = docs.filter(learn & F.col("lang").isNotNull()).select(
-        "doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("rank"))
-    chosen = ranked.filter(F.col("rank") <= most).select("doc_id", "lang")
-    # Broadcast: a few hundred ids for each language.
-    return docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang")
+    """``text, lang`` of about ``most`` rows for each language, chosen by a hash of the id; of all rows if there are fewer."""
+    rows = docs.filter(learn & F.col("lang").isNotNull())
+    counts = save(rows.groupBy("lang").count(), "language-counts")  # a row for each language
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("count") < most * (1 << 30)
+    return rows.select("doc_id", "text", "lang").join(counts, "lang").filter(chosen).select("text", "lang")
 
 
 def fit_languages(docs: DataFrame, learn: Column, most: int = MAX_LEARNED, clusters: int = CLUSTERS) -> LanguageModel:
     """Learn from the rows of ``docs`` (``doc_id, text, lang``) that ``learn`` holds for.
 
-    At most ``most`` texts of each language are read.  Rows without a language
+    About ``most`` texts of each language are used.  Rows without a language
     and texts without letters are passed over.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -210,7 +210,7 @@ def _joints(pieces: DataFrame) -> DataFrame:
     ``end`` for the last one), the places of turns that were said in earlier
     pieces, and the turn before it.
     """
-    several = pieces.groupBy("conv_id").count().filter("count > 1").select(F.col("conv_id").alias("id"))
+    several = save(pieces.groupBy("conv_id").count().filter("count > 1").select(F.col("conv_id").alias("id")), "long-conversations")
     parts = pieces.join(several, F.col("conv_id").eqNullSafe(F.col("id")), "left_semi")
     said = save(parts.select("conv_id", "piece", F.posexplode("turns").alias("place", "t")).select(
         "piece", "place", F.sha2(F.concat_ws("\0", F.coalesce(F.col("conv_id").cast("string"), F.lit("")), "t.role", "t.text"), 256).alias("said")), "turns-said")
