@@ -399,25 +399,30 @@ SELECT ss_sold_date_sk, 'sales_price_below_list', count(*),
 FROM store_sales GROUP BY ss_sold_date_sk"""
 
 
+def rule_predicates(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> list[checks.RulePredicate]:
+    """The predicates of every business rule aimed at a table of the home schema; ``df`` is that table."""
+    columns = {c.upper(): c for c in df.columns}
+    targets = (read_table(spark, data_dir, "rules").select("rule_id", F.explode("targets").alias("t"))
+               .where((norm("t.schema_name") == HOME_SCHEMA) & (norm("t.table_name") == table))
+               .select("rule_id", norm("t.column_name").alias("column_name"), "t.rule_sql").collect())
+    return [checks.RulePredicate(t["rule_id"], columns.get(t["column_name"], t["column_name"] or ""), t["rule_sql"] or "") for t in targets]
+
+
 def quarantine_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and rejected sale lines to tables of their own; returns the rejected ones with their reasons.
 
-    A new folder below the shared checkpoint folder gets ``lines``, with the
-    accepted ones in its part ``rejected=false`` and the others, with their
-    reasons, in ``rejected=true``, and the rule targets that can't be
-    evaluated as ``unevaluable_targets``.
+    A new folder below the shared checkpoint folder gets the tables
+    ``accepted``, ``rejected`` (with an array of reasons) and
+    ``unevaluable_targets``, the rule targets that can't be evaluated.
     """
     sales = read_table(spark, data_dir, "store_sales")
-    columns = {c.upper(): c for c in sales.columns}
-    targets = (read_table(spark, data_dir, "rules").select("rule_id", F.explode("targets").alias("t"))
-               .where((norm("t.schema_name") == HOME_SCHEMA) & (norm("t.table_name") == "STORE_SALES"))
-               .select("rule_id", norm("t.column_name").alias("column_name"), "t.rule_sql").collect())
-    predicates = [checks.RulePredicate(t["rule_id"], columns.get(t["column_name"], t["column_name"] or ""), t["rule_sql"] or "") for t in targets]
-    judged, report = quarantine.rejection_reasons(sales, read_table(spark, data_dir, "store"), "ss_store_sk", "s_store_sk", predicates, "orphan_store")
+    judged, report = quarantine.rejection_reasons(sales, read_table(spark, data_dir, "store"), "ss_store_sk", "s_store_sk",
+                                                  rule_predicates(spark, data_dir, "STORE_SALES", sales), "orphan_store")
     folder = new_run_dir(spark, "quarantine")
-    # One write for both, so that each line lands in exactly one of them.
-    judged.withColumn("rejected", F.size("reasons") > 0).write.partitionBy("rejected").parquet(f"{folder}/lines")
+    # Equal lines get the same reasons in any order of rows, so both writes together hold each line once.
+    judged.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{folder}/accepted")
+    judged.where(F.size("reasons") > 0).write.parquet(f"{folder}/rejected")
     report.where(~F.col("evaluable")).write.parquet(f"{folder}/unevaluable_targets")
-    lines = spark.read.schema(judged.schema.add("rejected", "boolean")).parquet(f"{folder}/lines")
-    return lines.where("rejected").select("ss_ticket_number", "ss_item_sk", "ss_store_sk", "ss_quantity", "ss_sales_price",
-                                          "ss_list_price", F.array_join("reasons", ",").alias("reasons"))
+    lines = spark.read.schema(judged.schema).parquet(f"{folder}/rejected")
+    return lines.select("ss_ticket_number", "ss_item_sk", "ss_store_sk", "ss_quantity", "ss_sales_price",
+                        "ss_list_price", F.array_join("reasons", ",").alias("reasons"))
