@@ -7,11 +7,13 @@ where the job must run eagerly to isolate failing predicates.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA, norm
-from tessera.operators import checks, discover, lineage, profile, quarantine
+from tessera.operators import checks, discover, lineage, patterns, profile, quarantine
 from tessera.rules import RULES_BY_ID, SALES_RULES, predicate_sql
 from tessera.session import new_run_dir
 from tessera.sources.tables import HOME_TABLES, TableSet, column_catalog, read_table
@@ -426,3 +428,29 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.schema(judged.schema).parquet(f"{folder}/rejected")
     return lines.select("ss_ticket_number", "ss_item_sk", "ss_store_sk", "ss_quantity", "ss_sales_price",
                         "ss_list_price", F.array_join("reasons", ",").alias("reasons"))
+
+
+def explain_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three keys (store, item, promotion, ...) among whose sale lines rejected ones stand out."""
+    sales = read_table(spark, data_dir, "store_sales")
+    keys = [c for c in sales.columns if c.endswith("_sk")]
+    judged, _ = quarantine.rejection_reasons(sales, read_table(spark, data_dir, "store"), "ss_store_sk", "s_store_sk",
+                                             rule_predicates(spark, data_dir, "STORE_SALES", sales), "orphan_store")
+    path = new_run_dir(spark, "judged-sales")  # read three times
+    lines = judged.select(*keys, (F.size("reasons") > 0).alias("rejected"))
+    lines.write.parquet(path)
+    found = patterns.standing_out(spark.read.schema(lines.schema).parquet(path), keys, "rejected")
+    return found.withColumnRenamed("n_marked", "n_rejected")
+
+
+_KEYS = sorted(c for c in STORE_SALES_COLUMNS if c.endswith("_sk"))
+REJECTED_PATTERNS_SQL = f"""
+WITH j AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(STORE_SALES_COLUMNS)}) > 1 OR coalesce(ss_quantity <= 0, false)
+                  OR coalesce(ss_sales_price > ss_list_price, false)
+                  OR (ss_store_sk IS NOT NULL AND ss_store_sk NOT IN (SELECT s_store_sk FROM store)) AS rejected FROM store_sales),
+     a AS (SELECT count(*) AS n, count(*) FILTER (rejected) AS r FROM j),
+     p AS (SELECT concat_ws(',', {', '.join(f"CASE WHEN grouping({c}) = 0 THEN '{c}=' || coalesce(CAST({c} AS VARCHAR), 'NULL') END" for c in _KEYS)}) AS pattern,
+                  count(*) AS n_lines, count(*) FILTER (rejected) AS n_rejected
+           FROM j GROUP BY GROUPING SETS ({', '.join('(' + ', '.join(g) + ')' for n in (1, 2, 3) for g in combinations(_KEYS, n))}))
+SELECT pattern, n_lines, n_rejected, n_rejected / n_lines AS share, n_rejected / n_lines / (r / n) AS lift
+FROM p, a WHERE n_rejected >= 3 AND n_rejected * 200 >= r AND n_rejected * n >= 2 * r * n_lines"""

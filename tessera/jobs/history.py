@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA
 from tessera.jobs.cases import AS_OF, LATEST_CASES_SQL, METRIC_KINDS_SQL
 from tessera.operators import history as hist
 from tessera.operators import selection
+from tessera.operators.coverage import coverage_timeline
+from tessera.operators.generate import GENERATED_ORIGIN
+from tessera.operators.shifts import measure_shifts
 from tessera.sources.tables import read_table
 
 
@@ -215,3 +219,42 @@ FROM ranked r LEFT JOIN usual USING (case_id) WHERE place = 1
 def case_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each case's latest measure moved from its usual level, to warn before it fails."""
     return hist.case_value_drift(read_table(spark, data_dir, "measure_log"))
+
+
+def find_measure_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each case's measured level changed, and by how much."""
+    return measure_shifts(_t(spark, data_dir, "measure_log"))
+
+
+MEASURE_SHIFTS_SQL = """
+WITH m AS (SELECT case_id, executed_at, measure_id, CAST(CAST(round(value, 4) AS DECIMAL(17,4)) * 10000 AS HUGEINT) AS v
+           FROM measure_log WHERE value IS NOT NULL AND NOT isnan(value) AND abs(value) <= 1e12),
+     c AS (SELECT case_id, CAST(count(*) AS HUGEINT) AS n, sum(v) AS total, min(v) < max(v) AS moves, stddev_pop(v / 10000.0) AS spread
+           FROM m GROUP BY case_id HAVING count(*) > 1),
+     s AS (SELECT m.*, row_number() OVER w - 1 AS k, sum(v) OVER w - v AS so_far FROM m WINDOW w AS (PARTITION BY case_id ORDER BY executed_at, measure_id)),
+     b AS (SELECT s.*, c.* EXCLUDE (case_id), abs(n * CAST(so_far AS HUGEINT) - k * CAST(total AS HUGEINT)) AS d FROM s JOIN c ON s.case_id = c.case_id WHERE k > 0),
+     f AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY d DESC, k) = 1)
+SELECT case_id, CAST(n AS BIGINT) AS n_values, CASE WHEN moves THEN executed_at END AS shifted_at, CASE WHEN moves THEN k END AS n_before,
+       CASE WHEN moves THEN so_far / 10000.0 / k END AS mean_before, CASE WHEN moves THEN (total - so_far) / 10000.0 / (n - k) END AS mean_after,
+       CASE WHEN moves THEN d / 10000.0 / n / spread / sqrt(n) END AS strength FROM f"""
+
+
+def case_coverage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cases and tables of each schema were under test over time."""
+    cases = _t(spark, data_dir, "test_cases").where((F.col("origin") == GENERATED_ORIGIN) & (F.col("valid_until").isNull() | (F.col("valid_until") > F.col("created_on"))))
+    spans = cases.select(*selection.resolved_name(), "case_id", F.col("created_on").alias("from_day"), F.col("valid_until").alias("until_day"))
+    return coverage_timeline(spans.where("schema_name is not null and table_only is not null"))
+
+
+CASE_COVERAGE_SQL = """
+WITH p AS (SELECT case_id, created_on AS a, coalesce(valid_until, DATE '9999-12-31') AS b,
+                  string_split(upper(regexp_replace(table_name, '^\\s+|\\s+$', '', 'g')), '.') AS parts FROM test_cases WHERE origin = 'AUTO_GENERER'),
+     r AS (SELECT case_id, a, b, CASE len(parts) WHEN 3 THEN parts[2] WHEN 2 THEN parts[1] ELSE 'CUSTOMER_SCHEMA' END AS s, parts[-1] AS t
+           FROM p WHERE a < b AND len(parts) <= 3 AND NOT list_contains(parts, '')),
+     d AS (SELECT DISTINCT s, unnest([a, b]) AS day FROM r),
+     n AS (SELECT d.s, d.day, count(DISTINCT r.case_id) AS n_cases, count(DISTINCT r.t) AS n_tables
+           FROM d LEFT JOIN r ON r.s = d.s AND r.a <= d.day AND d.day < r.b GROUP BY d.s, d.day),
+     c AS (SELECT * FROM n WINDOW w AS (PARTITION BY s ORDER BY day)
+           QUALIFY n_cases IS DISTINCT FROM lag(n_cases) OVER w OR n_tables IS DISTINCT FROM lag(n_tables) OVER w),
+     e AS (SELECT *, lead(day) OVER (PARTITION BY s ORDER BY day) AS until FROM c)
+SELECT s AS schema_name, day AS from_day, nullif(until, DATE '9999-12-31') AS until_day, n_cases, n_tables FROM e WHERE n_cases > 0"""

@@ -20,7 +20,7 @@ from tessera.functions.kinds import classify_kind
 from tessera.functions.names import norm
 from tessera.functions.outcomes import KO, OK, status_rank
 from tessera.functions.times import ntz_lit
-from tessera.operators.sequences import running_max, with_previous
+from tessera.operators.sequences import running_max, time_bucket, with_previous
 
 
 def run_preference() -> Column:
@@ -146,6 +146,23 @@ def longest_failure_streak(history: DataFrame) -> DataFrame:
                     F.col("_s.streak_start").alias("streak_start")))
 
 
+def failing_since(history: DataFrame) -> DataFrame:
+    """``case_id, since`` of the cases whose last run is KO: when the unbroken series of KO runs began that ends there.
+
+    Each day of a case gives its last other run and the first KO run after it;
+    these short summaries decide, so a busy case is spread over its days.
+    """
+    day, ko = time_bucket("executed_at"), F.col("status") == KO
+    days = Window.partitionBy("case_id", "day")
+    r = runs(history).select("case_id", day.alias("day"), "executed_at", ko.alias("ko"))
+    r = r.withColumn("sound", F.max(F.when(~F.col("ko"), F.col("executed_at"))).over(days))
+    after = F.col("ko") & (F.col("sound").isNull() | (F.col("executed_at") > F.col("sound")))
+    per_day = r.groupBy("case_id", "day").agg(F.max("sound").alias("sound"), F.min(F.when(after, F.col("executed_at"))).alias("begun"))
+    last = F.to_date(F.max("sound").over(Window.partitionBy("case_id")))
+    return (per_day.withColumn("last", last).where("last is null or day >= last")
+            .groupBy("case_id").agg(F.min("begun").alias("since")).where("since is not null"))
+
+
 def stale_cases(latest: DataFrame, history: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Latest cases without a result in [as_of - days, as_of), with their last run before as_of."""
     as_of_ts = _dt.datetime.combine(as_of, _dt.time()) if isinstance(as_of, _dt.date) and \

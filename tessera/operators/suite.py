@@ -15,7 +15,8 @@ pass through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class _Part:
 
     case_ids: list[str]
     frame: DataFrame | None
-    singles: list["_Part"] = field(default_factory=list)
+    singles: Callable[[], list["_Part"]] | None = None
 
 
 def _measure_rows(df: DataFrame, pairs) -> DataFrame:
@@ -89,12 +90,17 @@ def _table_parts(df: DataFrame, cases: list) -> tuple[list[_Part], list[str]]:
             value = (F.when(total == 0, F.lit(0.0)).otherwise(m * 100.0 / total)
                      if kind == COMPLETENESS else m)
             pairs.append((cid, value))
-        singles = []
-        for cid, agg, kind in fused_items:
-            one = df.alias("t").agg(F.count(F.lit(1)).alias("_total"), agg.alias("m"))
-            v = (F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(F.col("m") * 100.0 / F.col("_total"))
-                 if kind == COMPLETENESS else F.col("m"))
-            singles.append(_Part([cid], _measure_rows(one, [(cid, v)])))
+
+        def singles() -> list[_Part]:
+            """The same measures one by one, planned only when the shared scan has failed."""
+            out = []
+            for cid, agg, kind in fused_items:
+                one = df.alias("t").agg(F.count(F.lit(1)).alias("_total"), agg.alias("m"))
+                v = (F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(F.col("m") * 100.0 / F.col("_total"))
+                     if kind == COMPLETENESS else F.col("m"))
+                out.append(_Part([cid], _measure_rows(one, [(cid, v)])))
+            return out
+
         parts.append(_Part([cid for cid, _, _ in fused_items], _measure_rows(wide, pairs), singles))
     return parts, bad
 
@@ -174,17 +180,18 @@ def _evaluate(parts: list[_Part], spark) -> list[tuple]:
             rows += [(r["case_id"], r["value"], True) for r in p.frame.collect()]
         except checks.EXPRESSION_ERRORS:
             if p.singles:
-                rows += _evaluate(p.singles, spark)
+                rows += _evaluate(p.singles(), spark)
             else:
                 rows += [(cid, None, False) for cid in p.case_ids]
     return rows
 
 
 def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, executed_at,
-              on_fatal: str = "abort") -> DataFrame:
+              on_fatal: str = "abort", describe: tuple[str, ...] = ()) -> DataFrame:
     """Measure and judge every selected case; one result row per case.
 
-    Columns: case_id, kind, value, low, high, status, reason, executed_at.
+    Columns: case_id, kind, value, low, high, status, reason, executed_at, and
+    those of the selection that ``describe`` names.
     With ``on_fatal="abort"`` (the default) any fatal case raises
     :class:`FatalCases` before anything is measured; with ``"report"`` fatal
     cases are reported as ERROR with their reason and the others still run.
@@ -227,7 +234,7 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
     measures += _evaluate(parts, spark)
     measured = spark.createDataFrame(measures, MEASURE_SCHEMA).unionByName(
         _documentation_measures(triaged, catalog))
-    joined = triaged.select("case_id", "registered_id", "kind", "low", "high", "disposition", "reason").join(
+    joined = triaged.select("case_id", "registered_id", "kind", "low", "high", "disposition", "reason", *describe).join(
         measured, "case_id", "left")
     runnable = F.col("disposition") == "runnable"
     ok = runnable & F.coalesce(F.col("evaluable"), F.lit(False))
@@ -238,4 +245,4 @@ def run_suite(selected: DataFrame, tables: TableSet, catalog: DataFrame, execute
               .otherwise(verdict(F.col("value"), F.col("low"), F.col("high"))))
     reason = F.when(~runnable, F.col("reason")).when(~ok, F.lit(NOT_EVALUABLE))
     return joined.select(F.col("registered_id").alias("case_id"), "kind", value.alias("value"), "low", "high", status.alias("status"),
-                         reason.alias("reason"), ntz_lit(executed_at).alias("executed_at"))
+                         reason.alias("reason"), ntz_lit(executed_at).alias("executed_at"), *describe)

@@ -98,17 +98,18 @@ def check_references(wh: Warehouse, tables: TableSet, model_refs: DataFrame, now
 
 def run_active_suite(wh: Warehouse, tables: TableSet, catalog: DataFrame, schema: str = HOME_SCHEMA,
                      version_id: int = 1, as_of=None, executed_at=None, allow_legacy: bool = True,
-                     on_fatal: str = "abort") -> DataFrame:
+                     on_fatal: str = "abort", describe: tuple[str, ...] = ()) -> DataFrame:
     """Stage two; returns one judged result per selected case (also merged into the history).
 
     Fatal cases abort the run before anything is measured, unless
     ``on_fatal="report"`` asks to report them as ERROR and run the rest.
+    ``describe`` names registry columns to return with each result.
     """
     as_of = as_of or _dt.date.today()
     executed_at = executed_at or _dt.datetime.combine(as_of, _dt.time())
     selected = selection.legacy_fallback(wh.read("test_cases"), wh.read("metrics"), schema, version_id,
                                          as_of, allow_legacy)
-    results = suite.run_suite(selected, tables, catalog, executed_at, on_fatal)
+    results = suite.run_suite(selected, tables, catalog, executed_at, on_fatal, describe)
     path = f"{wh.root}/suite_runs/{executed_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     results.write.parquet(path)
     written = wh.spark.read.schema(results.schema).parquet(path)
