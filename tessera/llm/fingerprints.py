@@ -1,36 +1,29 @@
 """Document fingerprints that tell how much two versions of a text share.
 
-A text is cut into paragraphs, and long ones into passages of a few words.
-Each passage's digest is added to a few cells of a table (count, sum of
-digests, sum of their checks).  Subtracting the tables of two versions leaves
+A text is cut into short passages wherever its last three bytes have a certain
+hash.  So an inserted or deleted word changes the passages around it and no
+others.  Each passage's digest is added to a few cells of a table (count, sum
+of digests, sum of their checks).  Subtracting the tables of two versions leaves
 the digests that only one of them has.  A cell with a single digest reveals
 it; taking it out of its other cells reveals more, until none is left.  If
 some can't be told apart, the tables are made twice as large.
-
-Short texts have few passages, so their single words are compared too, but only
-with those of other short texts.  In a fingerprint they have a table of their
-own, after that of the passages, which is alike for texts of any length.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words in a passage, and characters from which a text isn't short.
-WORDS, SHORT = 4, 200
+#: Mean length of a passage in bytes.
+PASSAGE = 8
 #: Cells that each digest is in, and cells in each of as many parts of a fingerprint and of a first comparison.
 COPIES, CELLS, FIRST_CELLS = 3, 8, 64
 #: Characters handled at a time.
 PORTION = 2_000_000
-PASSAGES = re.compile(rb"(?:[^\s]+[^\S\n]*){1,%d}\n?" % WORDS)
-SINGLE_WORDS = re.compile(rb"\S+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,10 +33,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def digests(text: str, *kinds: re.Pattern) -> np.ndarray:
-    """A 64-bit digest of each passage, or of each part of the given kinds; a repeated one has another each time."""
-    raw = text.encode()
-    found = np.array([xxhash.xxh64_intdigest(x) for kind in kinds or (PASSAGES,) for x in kind.findall(raw)], np.uint64)
+def digests(text: str) -> np.ndarray:
+    """A 64-bit digest of each passage; a repeated one has another each time."""
+    raw = np.frombuffer(text.encode(), np.uint8).astype(np.uint64)
+    if not len(raw):
+        return raw
+    last = raw.copy()
+    last[1:] |= raw[:-1] << np.uint64(8)
+    last[2:] |= raw[:-2] << np.uint64(16)
+    last = _mixed((last + np.uint64(1)) * STEP)
+    starts = np.flatnonzero(np.append(True, last[:-1] % np.uint64(PASSAGE) == 0))
+    place = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
+    found = np.add.reduceat(_mixed(last + place.astype(np.uint64) * STEP), starts)
     if len(found) < 2:
         return found
     order = np.argsort(found, kind="stable")
@@ -69,13 +70,43 @@ def _add(table: np.ndarray, values: np.ndarray, signs: np.ndarray, cells: np.nda
 
 
 def sketches(texts: list[np.ndarray]) -> list[str]:
-    """Fingerprints: each text's table of cells, counts first, in hexadecimal digits."""
+    """Fingerprints: each text's table of cells (counts, sums, checks) in hexadecimal digits."""
     values, width = np.concatenate(texts), CELLS * COPIES
     table = np.zeros((3, len(texts) * width), np.uint64)
     owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     _add(table, values, np.ones(len(values)), _cells(values, CELLS, owner * width))
-    counts, sums = table[0].astype("<u4").tobytes(), table[1].astype("<u8").tobytes()
-    return [(counts[i * 4:(i + width) * 4] + sums[i * 8:(i + width) * 8]).hex() for i in range(0, len(texts) * width, width)]
+    return [table[:, i:i + width].astype("<u8").tobytes().hex() for i in range(0, len(texts) * width, width)]
+
+
+def _peel(table: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Take all digests that can be told apart out of some tables laid end to end.
+
+    Returns each one's table, digest and sign, and which tables are empty now.
+    """
+    width, found, look = cells * COPIES, [], np.arange(table.shape[1])
+    while len(look):
+        signs = table[0, look].view(np.int64)
+        single = np.abs(signs) == 1
+        at, signs = look[single], signs[single]
+        values = table[1, at] * signs.view(np.uint64)
+        real = _mixed(values + STEP) * signs.view(np.uint64) == table[2, at]
+        at, signs, values = at[real], signs[real], values[real]
+        owner = at // width
+        # A digest alone in several of its cells is taken out once.
+        _, once = np.unique(_mixed(values) + owner.astype(np.uint64) * STEP, return_index=True)
+        owner, values, signs = owner[once], values[once], signs[once]
+        places = _cells(values, cells, owner * width)
+        _add(table, values, -signs, places)
+        found.append((owner, values, signs))
+        look = np.unique(places)
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), ~table.any(0).reshape(-1, width).any(1)
+
+
+def stored_differences(one: str, other: str) -> tuple[set[int], set[int]] | None:
+    """The digests that only one of two fingerprints has, and only the other; None if they are too many to be told apart."""
+    tables = [np.frombuffer(bytes.fromhex(x), "<u8").reshape(3, -1) for x in (one, other)]
+    _, values, signs, empty = _peel(tables[0] - tables[1], CELLS)
+    return (set(values[signs > 0].tolist()), set(values[signs < 0].tolist())) if empty.all() else None
 
 
 def differences(pairs: list[tuple[np.ndarray, np.ndarray]], cells: int = FIRST_CELLS) -> np.ndarray:
@@ -92,25 +123,8 @@ def differences(pairs: list[tuple[np.ndarray, np.ndarray]], cells: int = FIRST_C
         signs = np.repeat(1 - 2 * (np.arange(len(sides)) % 2), lengths)
         table = np.zeros((3, len(open_pairs) * cells * COPIES), np.uint64)
         _add(table, values, signs, _cells(values, cells, owner * cells * COPIES))
-        counts = np.zeros(len(open_pairs), np.int64)
-        look = np.arange(table.shape[1])
-        while len(look):
-            signs = table[0, look].view(np.int64)
-            single = np.abs(signs) == 1
-            at, signs = look[single], signs[single]
-            values = table[1, at] * signs.view(np.uint64)
-            real = _mixed(values + STEP) * signs.view(np.uint64) == table[2, at]
-            at, signs, values = at[real], signs[real], values[real]
-            owner = at // (cells * COPIES)
-            # A digest alone in several of its cells is taken out once.
-            _, once = np.unique(_mixed(values) + owner.astype(np.uint64) * STEP, return_index=True)
-            owner, values, signs = owner[once], values[once], signs[once]
-            places = _cells(values, cells, owner * cells * COPIES)
-            _add(table, values, -signs, places)
-            np.add.at(counts, owner, 1)
-            look = np.unique(places)
-        done = ~table.any(0).reshape(len(open_pairs), -1).any(1)
-        found[open_pairs[done]] = counts[done]
+        owner, _, _, done = _peel(table, cells)
+        found[open_pairs[done]] = np.bincount(owner, minlength=len(open_pairs))[done]
         open_pairs, cells = open_pairs[~done], cells * 2
     return found
 
@@ -121,24 +135,6 @@ def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return np.where(both == 0, 1.0, (both - apart) / np.maximum(both + apart, 1))
 
 
-def _fingerprints(texts: list[str], passages: list[np.ndarray]) -> list[str]:
-    """Tables of the texts' passages, each short text's followed by one of its single words."""
-    found, short = sketches(passages), [i for i, t in enumerate(texts) if len(t) < SHORT]
-    if short:
-        for i, words in zip(short, sketches([digests(texts[i], SINGLE_WORDS) for i in short]), strict=True):
-            found[i] += words
-    return found
-
-
-def _alike(texts: list[str], others: list[str], passages: list[np.ndarray], other_passages: list[np.ndarray]) -> np.ndarray:
-    """Likeness of each text to another by their passages and, if both are short, their single words."""
-    pairs = [*zip(passages, other_passages, strict=True)]
-    for i, both in enumerate(zip(texts, others, strict=True)):
-        if max(map(len, both)) < SHORT:
-            pairs[i] = tuple(digests(t, PASSAGES, SINGLE_WORDS) for t in both)
-    return likeness(pairs)
-
-
 def _compared(rows: list[tuple], following: list[str]) -> pd.DataFrame:
     """Fingerprints of some rows, compared with the texts after them."""
     texts = [text for _, text in rows]
@@ -146,8 +142,8 @@ def _compared(rows: list[tuple], following: list[str]) -> pd.DataFrame:
     own, other, after = ([digests(t) for t in x] for x in (texts, edited, following))
     return pd.DataFrame({
         "doc_id": pd.Series([i for i, _ in rows], dtype=object), "n_chars": [len(t) for t in texts], "edited": edited,
-        "fingerprint": _fingerprints(texts, own), "edited_fingerprint": _fingerprints(edited, other),
-        "near_edited": _alike(texts, edited, own, other), "near_next": _alike(texts, following, own, after)})
+        "fingerprint": sketches(own), "edited_fingerprint": sketches(other),
+        "near_edited": likeness([*zip(own, other, strict=True)]), "near_next": likeness([*zip(own, after, strict=True)])})
 
 
 def edited_versions(docs: DataFrame) -> DataFrame:

@@ -107,10 +107,20 @@ def test_edited_versions(odd_docs, no_docs):
     assert fingerprints.edited_versions(no_docs).count() == 0
 
 
-def test_short_and_long_versions_are_compared_alike(spark):
-    long = " ".join(f"word{i:02}" for i in range(30))  # made up; its edited version is short
-    docs = spark.createDataFrame([(2, long), (1, "brief end")], "doc_id long, text string")
-    row = fingerprints.edited_versions(docs).filter("doc_id = 2").first()
-    assert len(row.edited) < fingerprints.SHORT <= len(long)
-    assert row.near_edited == pytest.approx(5 / 9)  # passages of four words: eight and six, five of them shared
-    assert row.edited_fingerprint.startswith(fingerprints.sketches([fingerprints.digests(row.edited)])[0])
+def test_versions_of_any_length_are_compared_alike():
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice([*"abcdefgh"], 6)) for _ in range(1000)]  # made up
+    alike = lambda a, b: fingerprints.likeness([(fingerprints.digests(a), fingerprints.digests(b))])[0]
+    text = " ".join(words)
+    assert alike(text, f"inserted {text}") > 0.9 and alike(text, text) == alike("", "") == 1
+    kept = [np.mean([alike(" ".join(words[i:i + n]), " ".join(words[i:i + n - n // 3])) for i in range(0, 900, 20)]) for n in (18, 24, 27, 30, 33, 36, 60)]
+    assert min(kept) > 0.5 and np.abs(np.diff(kept)).max() < 0.1  # no jump at any length
+
+
+def test_stored_fingerprints_reveal_their_differences():
+    texts = [" ".join(f"word{i * i}" for i in range(400))]  # made up
+    texts.append(texts[0].replace("word10000 ", "word1 "))
+    parts = [fingerprints.digests(t) for t in texts]
+    one, other = (set(x.tolist()) for x in parts)
+    assert fingerprints.stored_differences(*fingerprints.sketches(parts)) == (one - other, other - one) != (set(), set())
+    assert fingerprints.stored_differences(*fingerprints.sketches([parts[0], parts[0][:0]])) is None
