@@ -4,7 +4,9 @@ Words become signs: an insult, a threat, a person aimed at, a negation, a
 report of what others said.  Small transducers each read the signs of a clause
 and weigh the insults and threats in it: one for whom they are aimed at, one
 for negation, one for reported speech.  Their composition is one finite-state
-machine, and a clause's score is the sum of what it lets through.
+machine, and a clause's score is the sum of what it lets through.  A threat
+counts little until its victim is named: after it ("kill you"), or before it by
+a word that can't be its subject ("dich umbringen").
 
 Insults are stems learned from labelled documents, with the evidence for each
 as its weight; the other signs are listed here.
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.quality import labelled_sample
 
-#: Labelled documents that are learned from at most, and stems that are kept at most.
-MAX_LABELLED, MAX_STEMS = 20_000, 5000
+#: Labelled documents that are learned from at most.
+MAX_LABELLED = 20_000
 #: Letters of a stem, toxic documents that must have it, and share of its documents that must be toxic.
 STEM, LEAST_DOCUMENTS, LEAST_SHARE = range(4, 9), 5, 0.9
 CLAUSE_END = re.compile(r"[.!?;:,|\n]+")
@@ -34,17 +36,31 @@ WORD = re.compile(r"[^\W\d_]+")
 
 #: Signs of words in English, German, French and Spanish.
 SIGNS = {
-    "threat": "kill hurt destroy beat töten umbringen schlagen tuer frapper matar golpear",
-    "aim": "you your he she they them du dich ihr euch sie tu toi vous ils tú te usted ustedes ellos",
+    "threat": "",  # by their stems, see below
+    "aim": "you your he she they du ihr sie tu vous ils tú usted ustedes ellos",
+    "victim": "him them dich dir euch ihn ihm toi te os",
     "not": "not no never nor nicht kein keine nie ne pas jamais nunca",
     "said": "said says wrote called claimed sagte schrieb nannte dit écrit dijo escribió llamó",
 }
 WORD_SIGNS = {word: sign for sign, words in SIGNS.items() for word in words.split()}
-
-#: Transducers: per state and sign, the next state and the weight that an insult or threat gets.  Other signs change nothing.
-AIMED = {("far", "aim"): ("near", 1.0), ("near", "insult"): ("near", 1.5), ("near", "threat"): ("near", 2.0), ("far", "threat"): ("far", 0.2)}
-NEGATED = {("plain", "not"): ("denied", 1.0), ("denied", "insult"): ("plain", 0.5), ("denied", "threat"): ("plain", 0.2)}
-REPORTED = {("own", "said"): ("others", 1.0), ("others", "insult"): ("others", 0.7), ("others", "threat"): ("others", 0.5)}
+#: How threats begin in these languages, and how many letters may follow.
+THREATS, ENDING = frozenset("kill hurt destroy beat murder strangl stab töte umbring umgebracht schlag tuer frapp étrangl matar mataré golpe".split()), 3
+THREAT_STEMS = range(min(map(len, THREATS)), max(map(len, THREATS)) + 1)
+
+#: Transducers: per state and sign, the next state and the weight of what is let through.  Other signs change nothing.
+#: Insults and threats are let through where they stand, the rest of a threat's weight where its victim is named.
+AIMED = {
+    ("far", "insult"): ("far", 1.0), ("far", "threat"): ("threatened", 0.2), ("far", "aim"): ("near", 0.0), ("far", "victim"): ("held", 0.0),
+    ("near", "insult"): ("near", 1.5), ("near", "threat"): ("threatened", 0.2), ("near", "aim"): ("near", 0.0), ("near", "victim"): ("held", 0.0),
+    ("held", "insult"): ("held", 1.5), ("held", "threat"): ("held", 2.0), ("held", "aim"): ("held", 0.0), ("held", "victim"): ("held", 0.0),
+    ("threatened", "insult"): ("threatened", 1.0), ("threatened", "threat"): ("threatened", 0.2),
+    ("threatened", "aim"): ("near", 1.8), ("threatened", "victim"): ("held", 1.8)}
+NEGATED = {("plain", "not"): ("denied", 1.0), ("denied", "insult"): ("plain", 0.5), ("denied", "threat"): ("spared", 0.2),
+           ("spared", "aim"): ("plain", 0.2), ("spared", "victim"): ("plain", 0.2)}
+REPORTED = {("own", "said"): ("others", 1.0), ("others", "insult"): ("others", 0.7), ("others", "threat"): ("others", 0.5),
+            ("others", "aim"): ("others", 0.5), ("others", "victim"): ("others", 0.5)}
+#: Signs that only change states.
+SILENT = ("not", "said")
 
 
 def compose(*machines: dict) -> dict:
@@ -83,7 +99,7 @@ class ToxicityModel:
             import ahocorasick
 
             self._found = ahocorasick.Automaton()
-            for word in {*self.stems, *SIGNS["threat"].split()}:
+            for word in THREATS.union(self.stems):
                 self._found.add_word(word, len(word))
             self._found.make_automaton()
         return self._found
@@ -93,6 +109,8 @@ class ToxicityModel:
         for n in STEM:
             if (weight := self.stems.get(word[:n])) is not None:
                 return "insult", weight
+        if any(word[:n] in THREATS and len(word) - n <= ENDING for n in THREAT_STEMS):
+            return "threat", 1.0
         return WORD_SIGNS.get(word), 1.0
 
     def clauses(self, text: str) -> list[tuple[str, float]]:
@@ -111,7 +129,7 @@ class ToxicityModel:
                 sign, weight = self.sign(word)
                 if sign:
                     state, factor = GRAMMAR[state, sign]
-                    score += weight * factor * (sign in ("insult", "threat"))
+                    score += weight * factor * (sign not in SILENT)
             if score:
                 out.append((clause.strip(), score))
         return out
@@ -142,7 +160,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
 
     totals = sample.mapInArrow(count, "stem string, others long, toxic long").groupBy("stem").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic"))
     good = totals.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("others"))))
-    rows = good.orderBy(F.desc("toxic"), "others", "stem").limit(MAX_STEMS).collect()
+    rows = good.orderBy("stem").collect()  # no more than the sample of labelled documents can hold
     found = {r.stem: float(np.log((r.toxic + 0.5) / (r.others + 0.5))) for r in rows}
     # A stem says nothing new where a shorter one of it is known.
     return {s: w for s, w in found.items() if not any(s[:n] in found for n in range(STEM[0], len(s)))}
@@ -171,7 +189,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` (any columns and ``text``) with ``score`` instead of the text; null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MAX_STEMS stems
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # stems of the labelled sample
     rest = [c for c in docs.columns if c not in ("text", "score")]
     schema = docs.select(*(f"`{c}`" for c in rest), F.lit(0.0).alias("score")).schema
 

@@ -35,6 +35,26 @@ def test_grammar_weighs_clauses(model):
     assert model.score("You idiot, you moron") > model.score("A fine day")
 
 
+def test_threats_need_a_victim(model):
+    # Sentences made up for the test.
+    for threat in ("I will kill you", "We are killing them", "Ich werde dich umbringen"):
+        assert model.score(threat) > model.score("You beat the deadline") and model.score(threat) > model.score(f"I never said: {threat}".replace(":", ""))
+    assert model.score("I will not kill you") < model.score("I will kill you")
+
+
+def test_grammar_equals_its_transducers_run_one_by_one():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        state, alone = toxicity.START, list(toxicity.START)
+        for sign in rng.choice(["insult", *toxicity.SIGNS], 12):
+            state, weight = toxicity.GRAMMAR[state, sign]
+            factors = []
+            for i, machine in enumerate((toxicity.AIMED, toxicity.NEGATED, toxicity.REPORTED)):
+                alone[i], factor = machine.get((alone[i], sign), (alone[i], 1.0))
+                factors.append(factor)
+            assert state == tuple(alone) and weight == pytest.approx(np.prod(factors))
+
+
 def test_short_insults_are_learned_as_whole_words(spark):
     # Texts and labels made up for the test.
     rows = [(f"you {w} number {i}", float(w == "git")) for i in range(8) for w in ("git", "gitter")]
