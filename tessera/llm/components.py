@@ -9,8 +9,12 @@ from tessera.llm.tables import save
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """Per node ``a``: the lowest node among it and its neighbours."""
-    return edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    """Per node ``a``: the lowest node among it and its neighbours.
+
+    Written first: Spark splits the links of a busy node over several tasks
+    only where they meet a table, not an aggregate.
+    """
+    return save(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest-neighbours")
 
 
 def components(edges: DataFrame) -> DataFrame:
