@@ -1,7 +1,9 @@
 """Exact tokenising with reuse: what was encoded once isn't encoded again.
 
 Encoders live as long as a Python worker, so tasks profit from those before
-them.  Their caches are emptied when they reach a set size.
+them.  Their caches hold short pieces only, as long ones hardly recur, and are
+emptied when they reach a set number of them.  So their size is bounded in
+bytes whatever the texts are.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Cached pieces of one encoder, and characters that are tokenised at a time.
-MAX_PIECES, PORTION_CHARS = 1_500_000, 2_000_000
+#: Cached pieces of one encoder, characters of the longest, and characters that are tokenised at a time.
+MAX_PIECES, LONGEST_PIECE, PORTION_CHARS = 1_500_000, 48, 2_000_000
 _ENCODERS: dict = {}
 
 
@@ -51,7 +53,9 @@ class Pieces:
     """
 
     def __init__(self, tokenizer, dtype: str, marked: np.ndarray | None = None, ends: bool = False):
-        self.tokenizer, self.dtype, self.marked, self.ends, self.known = tokenizer, np.dtype(dtype), marked, ends, {}
+        self.tokenizer, self.dtype, self.marked, self.ends = tokenizer, np.dtype(dtype), marked, ends
+        self.known: dict[str, bytes] = {}
+        self.passing: list[str] = []  # long pieces, known until the texts at hand are done
 
     def encode_apart(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -71,7 +75,13 @@ class Pieces:
         """Encode pieces that aren't known yet."""
         new, encode = iter(pieces), self.encode_apart if self.marked is None else self.encode_words
         while some := list(itertools.islice(new, 500)):
-            self.known.update(zip(some, encode(some), strict=True))
+            self.remember(zip(some, encode(some), strict=True))
+
+    def remember(self, found: Iterable[tuple[str, bytes]]) -> None:
+        """Add the ids of some pieces."""
+        found = dict(found)
+        self.known.update(found)
+        self.passing += [piece for piece in found if len(piece) > LONGEST_PIECE]
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each list of pieces, end to end."""
@@ -83,6 +93,9 @@ class Pieces:
         for pieces, x, places in zip(texts, found, gaps, strict=True):
             for i in places:
                 x[i] = self.known[pieces[i]]
+        for piece in self.passing:
+            self.known.pop(piece, None)
+        self.passing.clear()
         return [b"".join(x) for x in found]
 
 
@@ -101,9 +114,9 @@ class Runs(Pieces):
                 odd.append(piece)
         ends = dict(zip(("", ",", "."), self.encode_apart(["", ",", "."]), strict=True))
         super().learn({word for word, _ in plain.values()}.difference(self.known))
-        self.known.update((piece, self.known[word] + ends[end]) for piece, (word, end) in plain.items())
+        self.remember((piece, self.known[word] + ends[end]) for piece, (word, end) in plain.items())
         for some in range(0, len(odd), 20_000):
-            self.known.update(zip(odd[some:some + 20_000], self.encode_apart(odd[some:some + 20_000]), strict=True))
+            self.remember(zip(odd[some:some + 20_000], self.encode_apart(odd[some:some + 20_000]), strict=True))
 
 
 class WordEncoder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,3 +64,17 @@ def test_token_files_give_back_every_document(spark, odd_docs, no_docs, tokenize
     source = token_sequences.TokenFile(index.first().file)
     assert source.file.get_batch(0).column("ids").type.list_size == source.file.get_batch(0).column("mask").type.list_size == 16
     assert token_sequences.write_tokens(no_docs, path, 2, new_run_dir(spark, "tokens")).count() == 0
+
+
+def test_caches_stay_small_for_texts_without_blanks(tokenizers):
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9F00, 3000))) for _ in range(60)]  # made up
+    for encoder, name in ((bpe.ChunkEncoder, "byte_bpe_50k.json"), (WordEncoder, "word_bpe_49k.json")):
+        definition = Path(tokenizers, name).read_text(encoding="utf-8")
+        made, plain = encoder(definition), Tokenizer.from_str(definition)
+        plain.no_truncation()
+        for i in range(0, 60, 20):
+            ids = [np.frombuffer(x, made.dtype) if isinstance(x, bytes) else x for x in made.encode(texts[i:i + 20])]
+            assert [x.tolist() for x in ids] == [plain.encode(t, add_special_tokens=False).ids for t in texts[i:i + 20]]
+        caches = [made.runs] if encoder is WordEncoder else [made.words, made.joins]
+        assert sum(len(k) + len(v) for c in caches for k, v in c.known.items()) < 100_000
