@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 PASSAGE = 8
 #: Cells that each digest is in, and cells in each of as many parts of a fingerprint and of a first comparison.
 COPIES, CELLS, FIRST_CELLS = 3, 8, 64
-#: Characters handled at a time.
-PORTION = 2_000_000
+#: Characters handled at a time, and pairs compared together, so that their tables fit the processor's cache.
+PORTION, TOGETHER = 2_000_000, 200
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,7 +98,7 @@ def _peel(table: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.nda
         places = _cells(values, cells, owner * width)
         _add(table, values, -signs, places)
         found.append((owner, values, signs))
-        look = np.unique(places)
+        look = places.ravel()
     return *(np.concatenate(x) for x in zip(*found, strict=True)), ~table.any(0).reshape(-1, width).any(1)
 
 
@@ -109,29 +109,47 @@ def stored_differences(one: str, other: str) -> tuple[set[int], set[int]] | None
     return (set(values[signs > 0].tolist()), set(values[signs < 0].tolist())) if empty.all() else None
 
 
+def _first_cells(pairs: list[tuple[np.ndarray, np.ndarray]], least: int) -> np.ndarray:
+    """Cells a part that will probably do for each pair, by what it doesn't share of one in 16 digests."""
+    some = [x[x < np.uint64(1 << 60)] for pair in pairs for x in pair]
+    values, lengths = np.concatenate(some), [len(x) for x in some]
+    owner = np.repeat(np.arange(len(some)) // 2, lengths)
+    order = np.lexsort((values, owner))
+    values, owner = values[order], owner[order]
+    twice = (values[1:] == values[:-1]) & (owner[1:] == owner[:-1])
+    apart = np.bincount(owner, minlength=len(pairs)) - 2 * np.bincount(owner[1:][twice], minlength=len(pairs))
+    return least << np.ceil(np.log2(np.maximum(16 * apart / (2 * least), 1))).astype(np.int64)
+
+
 def differences(pairs: list[tuple[np.ndarray, np.ndarray]], cells: int = FIRST_CELLS) -> np.ndarray:
     """How many digests each pair doesn't share, recovered from the difference of their tables.
 
-    All pairs are peeled together; those that fail start again with larger tables.
+    Pairs with tables of one size are peeled together; those that fail start
+    again with larger tables.
     """
     found, open_pairs = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
+    sizes = _first_cells(pairs, cells) if pairs else found
     while len(open_pairs):
-        sides = [x for i in open_pairs for x in pairs[i]]
+        cells = int(sizes[open_pairs].min())
+        now = open_pairs[sizes[open_pairs] == cells]
+        sides = [x for i in now for x in pairs[i]]
         lengths = np.array([len(x) for x in sides])
         values = np.concatenate(sides)
         owner = np.repeat(np.arange(len(sides)) // 2, lengths)
         signs = np.repeat(1 - 2 * (np.arange(len(sides)) % 2), lengths)
-        table = np.zeros((3, len(open_pairs) * cells * COPIES), np.uint64)
+        table = np.zeros((3, len(now) * cells * COPIES), np.uint64)
         _add(table, values, signs, _cells(values, cells, owner * cells * COPIES))
         owner, _, _, done = _peel(table, cells)
-        found[open_pairs[done]] = np.bincount(owner, minlength=len(open_pairs))[done]
-        open_pairs, cells = open_pairs[~done], cells * 2
+        found[now[done]] = np.bincount(owner, minlength=len(now))[done]
+        sizes[now] *= 2
+        open_pairs = np.setdiff1d(open_pairs, now[done])
     return found
 
 
 def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Shared digests over all digests of each pair; 1 if neither text has any."""
-    apart, both = differences(pairs), np.array([len(a) + len(b) for a, b in pairs])
+    some = [differences(pairs[i:i + TOGETHER]) for i in range(0, len(pairs), TOGETHER)]
+    apart, both = np.concatenate([np.zeros(0, np.int64), *some]), np.array([len(a) + len(b) for a, b in pairs])
     return np.where(both == 0, 1.0, (both - apart) / np.maximum(both + apart, 1))
 
 
