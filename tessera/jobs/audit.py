@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.names import HOME_SCHEMA, norm
-from tessera.operators import checks, discover, lineage, patterns, profile, quarantine
+from tessera.operators import checks, comments, dependencies, discover, lineage, patterns, profile, quarantine
 from tessera.rules import RULES_BY_ID, SALES_RULES, predicate_sql
 from tessera.session import new_run_dir
 from tessera.sources.tables import HOME_TABLES, TableSet, column_catalog, read_table
@@ -443,6 +443,19 @@ def explain_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("n_marked", "n_rejected")
 
 
+def propose_dependency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales columns that follow from up to three others, such as totals from their parts, as candidates for rules."""
+    sales = read_table(spark, data_dir, "store_sales")
+    path = new_run_dir(spark, "distinct-sales")  # read several times
+    sales.distinct().write.parquet(path)
+    return dependencies.minimal_dependencies(spark.read.schema(sales.schema).parquet(path))
+
+
+def suggest_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A comment for each undocumented column of the home schema, from the documented column whose values it shares most."""
+    return comments.suggest_comments(TableSet.home(spark, data_dir), read_table(spark, data_dir, "catalog_columns"), HOME_SCHEMA, HOME_TABLES)
+
+
 _KEYS = sorted(c for c in STORE_SALES_COLUMNS if c.endswith("_sk"))
 REJECTED_PATTERNS_SQL = f"""
 WITH j AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(STORE_SALES_COLUMNS)}) > 1 OR coalesce(ss_quantity <= 0, false)

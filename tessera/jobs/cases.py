@@ -370,3 +370,16 @@ SELECT case_id, name, kind, table_name, column_names, metric_id, low, high, CAST
        ref_table, ref_column, rule_sql
 FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY o1, o2, o3, column_names) AS rn FROM named)
 WHERE rn = 1"""
+
+# DuckDB counts the bytes of a character as edits, so others than ASCII become one byte first.
+CHECK_REQUESTS_SQL = f"""
+WITH k AS (SELECT DISTINCT {_norm_sql('schema_name')} || '.' || {_norm_sql('table_name')} AS t, {_norm_sql('column_name')} AS c FROM catalog_columns),
+     n AS (SELECT DISTINCT {_norm_sql('target')} AS name FROM check_requests),
+     d AS (SELECT name, t, c, levenshtein(regexp_replace(name, '[^\x00-\x7F]', '~', 'g'), t || '.' || c) AS distance FROM n, k),
+     b AS (SELECT name, distance, count(*) AS n, min(t) AS t, min(c) AS c FROM d WHERE distance <= 2 GROUP BY name, distance
+           QUALIFY distance = min(distance) OVER (PARTITION BY name))
+SELECT request_id, target, CASE WHEN b.n IS NULL THEN 'unknown' WHEN distance = 0 THEN 'exact' WHEN b.n = 1 THEN 'corrected' ELSE 'unclear' END AS state,
+       CASE WHEN b.n = 1 THEN t || '.' || b.c END AS matched, distance,
+       CASE WHEN b.n = 1 AND m.kind IN ('COMPLETUDE', 'UNICITE', 'TRACABILITE')
+            THEN 'TC_' || substr(sha256(concat_ws('|', m.kind, t, b.c, r.metric_id, '1', '1')), 1, 32) END AS case_id
+FROM check_requests r LEFT JOIN b ON b.name = {_norm_sql('r.target')} LEFT JOIN {_CLASSIFIED} m ON m.metric_id = r.metric_id"""

@@ -241,7 +241,7 @@ def case_identity(test_cases: DataFrame, metrics: DataFrame) -> DataFrame:
                          (F.col("case_id") == expected).alias("matches"))
 
 
-def _identify(cases: DataFrame, source_id, version_id) -> DataFrame:
+def identify(cases: DataFrame, source_id, version_id) -> DataFrame:
     """Add ``case_id`` and ``name`` to derived cases (see :mod:`tessera.functions.identity`)."""
     target = F.col("target")
     key = ident.case_key(F.col("kind"), F.col("table_name"), ident.sorted_columns("column_names"),
@@ -252,6 +252,21 @@ def _identify(cases: DataFrame, source_id, version_id) -> DataFrame:
     return cases.withColumn("case_id", cid).withColumn("name", name)
 
 
+def registry_rows(cases: DataFrame, source_id, version_id, created_on, defaults: dict = DEFAULTS, origin: str = GENERATED_ORIGIN) -> DataFrame:
+    """Identified cases with all columns of the case registry."""
+    return cases.select(
+        "case_id", "name", F.lit(source_id).cast("int").alias("source_id"), "table_name",
+        "column_names", "metric_id", F.lit(origin).alias("origin"), "description",
+        F.lit(defaults["weight"]).cast("double").alias("weight"), F.lit(defaults["frequency"]).alias("frequency"),
+        F.coalesce("low", F.lit(defaults["low"])).cast("double").alias("low"),
+        F.coalesce("high", F.lit(defaults["high"])).cast("double").alias("high"),
+        F.lit(created_on).cast("date").alias("created_on"), F.lit(None).cast("date").alias("updated_on"),
+        F.lit(defaults["valid_from"]).cast("date").alias("valid_from"),
+        F.lit(defaults["valid_until"]).cast("date").alias("valid_until"),
+        F.lit(version_id).cast("bigint").alias("version_id"), "kind", "ref_table", "ref_column", "rule_sql",
+        "ref_columns", "direction")
+
+
 def _describe(kind: str) -> Column:
     text = {
         COMPLETENESS: "Completeness of %s.%s: share of NULL values",
@@ -330,18 +345,8 @@ def generate_cases(model_columns: DataFrame, model_refs: DataFrame, rules: DataF
         in_scope = (scope_model(model_columns, scope).where("in_scope")
                     .select(qualify("schema_name", "table_name").alias("table_name")))
         cases = cases.join(in_scope, "table_name", "left_semi")
-    cases = _identify(cases, source_id, version_id)
+    cases = identify(cases, source_id, version_id)
     order = F.create_map(*[F.lit(x) for pair in KIND_ORDER.items() for x in pair])
     w = Window.partitionBy("case_id").orderBy(order[F.col("kind")], "_sub", "_sub2", "column_names")
     first = cases.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return first.select(
-        "case_id", "name", F.lit(source_id).cast("int").alias("source_id"), "table_name",
-        "column_names", "metric_id", F.lit(GENERATED_ORIGIN).alias("origin"), "description",
-        F.lit(d["weight"]).cast("double").alias("weight"), F.lit(d["frequency"]).alias("frequency"),
-        F.coalesce("low", F.lit(d["low"])).cast("double").alias("low"),
-        F.coalesce("high", F.lit(d["high"])).cast("double").alias("high"),
-        F.lit(created_on).cast("date").alias("created_on"), F.lit(None).cast("date").alias("updated_on"),
-        F.lit(d["valid_from"]).cast("date").alias("valid_from"),
-        F.lit(d["valid_until"]).cast("date").alias("valid_until"),
-        F.lit(version_id).cast("bigint").alias("version_id"), "kind", "ref_table", "ref_column", "rule_sql",
-        "ref_columns", "direction")
+    return registry_rows(first, source_id, version_id, created_on, d)

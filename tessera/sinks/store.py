@@ -111,6 +111,10 @@ class Warehouse:
             return base
         return base.unionByName(appended.select(*base.columns))
 
+    def find(self, name: str) -> DataFrame | None:
+        """A table that only holds appended rows, or None before the first."""
+        return self._exists(self._table_dir(name))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Append ``rows`` as one committed batch and return exactly that batch.
 
