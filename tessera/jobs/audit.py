@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.names import HOME_SCHEMA, norm
 from tessera.operators import checks, comments, dependencies, discover, lineage, patterns, profile, quarantine
 from tessera.rules import RULES_BY_ID, SALES_RULES, predicate_sql
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, written
 from tessera.sources.tables import HOME_TABLES, TableSet, column_catalog, read_table
 
 # References of the home schema checked in both directions:
@@ -445,10 +445,7 @@ def explain_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propose_dependency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales columns that follow from up to three others, such as totals from their parts, as candidates for rules."""
-    sales = read_table(spark, data_dir, "store_sales")
-    path = new_run_dir(spark, "distinct-sales")  # read several times
-    sales.distinct().write.parquet(path)
-    return dependencies.minimal_dependencies(spark.read.schema(sales.schema).parquet(path))
+    return dependencies.minimal_dependencies(written(read_table(spark, data_dir, "store_sales").distinct(), "distinct-sales"))
 
 
 def suggest_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tessera.functions.names import norm
 from tessera.functions.outcomes import KO, OK, status_rank
 from tessera.functions.times import ntz_lit
 from tessera.operators.sequences import running_max, time_bucket, with_previous
+from tessera.session import written
 
 
 def run_preference() -> Column:
@@ -229,16 +230,16 @@ def suggest_bounds(history: DataFrame, min_values: int = 20, low_q: float = 0.01
             .select("case_id", "executed_at", "value", "status").distinct()
             .select("case_id", "value"))
     qs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = (vals.groupBy("case_id")
+    cuts = written(vals.groupBy("case_id")
             .agg(F.percentile_approx("value", qs, 10 * n_buckets).alias("cuts"),
                  F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_values)
             .select("case_id", "n", F.array_distinct("cuts").alias("cuts"),
                     F.ceil(F.col("n") * F.lit(low_q)).alias("k_low"),
-                    F.ceil(F.col("n") * F.lit(high_q)).alias("k_high")))
+                    F.ceil(F.col("n") * F.lit(high_q)).alias("k_high")), "cut-points")
     # bucket b holds values v with cuts[b-1] < v <= cuts[b] (b counted from 0)
     counted = vals.groupBy("case_id", "value").agg(F.count(F.lit(1)).alias("times"))
-    # Partitioned anew, so that a busy case can be split where it is joined.
+    # A busy case is split where it is joined, and then partitioned by value range too.
     bucketed = (counted.join(cuts.select("case_id", "cuts"), "case_id")
                 .select("case_id", "value", "times", F.size(F.filter("cuts", lambda c: c < F.col("value"))).alias("b"))
                 .repartition("case_id", "b"))

@@ -21,7 +21,7 @@ from tessera.functions.outcomes import KO, OK
 from tessera.functions.times import EPOCH, micros_between
 from tessera.operators.history import registry_view, runs
 from tessera.operators.sequences import sequence_context
-from tessera.session import ensure_rdd_checkpoint_dir
+from tessera.session import ensure_rdd_checkpoint_dir, written
 
 MAD_TO_SIGMA = 1.4826
 ANOMALY_THRESHOLD = 3.5
@@ -42,12 +42,13 @@ def value_anomalies(history: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     tells how many values that rests on.
     """
     r = runs(history).where(F.col("status").isin(OK, KO) & F.col("value").isNotNull() & ~F.isnan("value"))
-    center = r.groupBy("case_id").agg(F.percentile_approx("value", 0.5, 10000).alias("median"),
-                                      F.stddev_pop("value").alias("sd"), F.count(F.lit(1)).alias("n_values"))
-    dev = r.join(center, "case_id").withColumn("absdev", F.abs(F.col("value") - F.col("median")))
-    # Partitioned anew, so that a busy case can be split where it is joined and shrinks before it is gathered.
-    mad = dev.select("case_id", "executed_at", "absdev").repartition("case_id", "executed_at").groupBy("case_id").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
-    scored = dev.join(mad, "case_id")
+    center = written(r.groupBy("case_id").agg(F.percentile_approx("value", 0.5, 10000).alias("median"),
+                                              F.stddev_pop("value").alias("sd"), F.count(F.lit(1)).alias("n_values")), "usual-values")
+    absdev = F.abs(F.col("value") - F.col("median"))
+    # Partitioned anew, so that a busy case is split where it is joined and shrinks before it is gathered.
+    mad = (r.join(center, "case_id").select("case_id", "executed_at", absdev.alias("absdev")).repartition("case_id", "executed_at")
+           .groupBy("case_id").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad")))
+    scored = r.join(written(center.join(mad, "case_id"), "usual-spreads"), "case_id").withColumn("absdev", absdev)
     spread = F.when(F.col("mad") > 0, F.col("mad") * MAD_TO_SIGMA).otherwise(F.col("sd"))
     score = F.when(spread > 0, F.col("absdev") / spread).when(F.col("absdev") > 0, F.lit(float("inf"))) \
         .otherwise(F.lit(0.0))

@@ -10,10 +10,13 @@ distinct keys.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import written
+
 
 @dataclass(frozen=True)
 class ChainLink:
@@ -26,30 +29,25 @@ class ChainLink:
 
 
 def chain_soundness(chain: list[ChainLink]) -> DataFrame:
-    """Per table of the chain (top first): ``table_name, n_rows, n_broken``."""
+    """Per table of the chain (top first): ``table_name, n_rows, n_broken``.
+
+    Each table is read and joined once.  The keys of sound rows are written
+    before the next table is joined to them, so that Spark can split a parent
+    key that very many rows point to.
+    """
     results = []
     sound_keys = None
-    for link in chain:
-        t = link.table
+    for i, link in enumerate(chain):
+        key = F.col(link.key).alias("_key")
         if link.parent_key is None or sound_keys is None:
-            flagged = t.select(F.col(link.key).alias("_key"), F.lit(True).alias("_sound"))
+            flagged = link.table.select(key, F.lit(True).alias("_sound"))
         else:
-            fk = F.col(link.parent_key)
-            # Pre-aggregate by (own key, parent key): a hot parent key becomes one
-            # row per input split before the join shuffles.
-            grouped = (t.groupBy(F.col(link.key).alias("_key"), fk.alias("_fk"))
-                       .agg(F.count(F.lit(1)).alias("_n")))
-            joined = grouped.join(sound_keys.withColumnRenamed("_key", "_pk").withColumn("_hit", F.lit(True)),
-                                  F.col("_fk") == F.col("_pk"), "left")
-            flagged = joined.select("_key", "_n", (F.col("_fk").isNull() | F.col("_hit").isNotNull()).alias("_sound"))
-        if "_n" not in flagged.columns:
-            flagged = flagged.withColumn("_n", F.lit(1).cast("bigint"))
-        results.append(flagged.agg(F.lit(link.name).alias("table_name"),
-                                   F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-                                   F.coalesce(F.sum(F.when(~F.col("_sound"), F.col("_n"))), F.lit(0))
-                                   .cast("bigint").alias("n_broken")))
-        sound_keys = flagged.where(F.col("_sound") & F.col("_key").isNotNull()).select("_key").distinct()
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+            flagged = (link.table.select(key, F.col(link.parent_key).alias("_fk"))
+                       .join(sound_keys.select(F.col("_key").alias("_pk")), F.col("_fk") == F.col("_pk"), "left")
+                       .select("_key", (F.col("_fk").isNull() | F.col("_pk").isNotNull()).alias("_sound")))
+        if i + 1 < len(chain):
+            flagged = written(flagged, "sound-rows")
+            sound_keys = written(flagged.where(F.col("_sound") & F.col("_key").isNotNull()).select("_key").distinct(), "sound-keys")
+        results.append(flagged.agg(F.lit(link.name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
+                                   F.count_if(~F.col("_sound")).alias("n_broken")))
+    return reduce(DataFrame.unionByName, results)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.names import norm
 from tessera.operators import requests as ops
+from tessera.session import written
 from tessera.sinks import registry
 from tessera.sinks.store import Warehouse
 
@@ -22,14 +21,9 @@ def import_check_requests(wh: Warehouse, requests: DataFrame, catalog: DataFrame
     Unclear and unknown ones go to the table ``unresolved_requests``.  Importing
     the same requests again appends nothing to either table.
     """
-    def pin(df: DataFrame, label: str) -> DataFrame:
-        path = f"{wh.root}/_work/{label}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return wh.spark.read.schema(df.schema).parquet(path)
-
     # Written before it is joined, so that a target asked for very often can be split.
-    nearest = pin(ops.nearest_names(requests.select(norm("target").alias("name")), ops.catalog_names(catalog)), "nearest-names")
-    found = pin(ops.resolve_requests(requests, catalog, nearest, wh.read("metrics"), source_id, version_id), "resolved-requests")
+    nearest = written(ops.nearest_names(requests.select(norm("target").alias("name")), ops.catalog_names(catalog)), "nearest-names")
+    found = written(ops.resolve_requests(requests, catalog, nearest, wh.read("metrics"), source_id, version_id), "resolved-requests")
     registry.insert_new_cases(wh, ops.requested_cases(found, source_id, version_id, created_on))
     unresolved = found.where(F.col("matched").isNull()).select("request_id", "requested_at", "target", "state", "metric_id", "high")
     if (stored := wh.find(UNRESOLVED)) is not None:

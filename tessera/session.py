@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tessera job relies on: UTC wall times, adaptive execution
 # (partition coalescing and skew-join splitting), ANSI semantics left on, and
@@ -61,3 +61,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once and read back.
+
+    Spark splits a busy key only in joins whose sides both come straight from
+    a shuffle.  An aggregate doesn't, but a written one does.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
