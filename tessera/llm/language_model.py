@@ -2,8 +2,9 @@
 
 The model is a count for each word and for each pair of words that follow one
 another.  A word's score after another is their pair's share of the first
-word's count; for a pair that doesn't repeat in the corpus it backs off to 0.4
-times the word's share of all words.  Frequent words have a number, which every
+word's count.  Pairs of the scored text itself aren't evidence of usual
+wording and don't count; for one that no other text has, the score backs off
+to 0.4 times the word's share of all words.  Frequent words have a number, which every
 task knows with its count.  All others go by a hash; their counts, like those
 of pairs, are looked up by joins, so no task holds the table.  The most common
 pairs are scored where a text is read, so neither they nor their many rows are
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from tessera.llm.encoding import portions
 from tessera.llm.tables import save
 
-#: Words whose counts all tasks know, weight of a step back, and count from which a pair is known.
-VOCABULARY, BACK_OFF, LEAST_COUNT = 200_000, 0.4, 2
+#: Words whose counts all tasks know, and weight of a step back.
+VOCABULARY, BACK_OFF = 200_000, 0.4
 #: Bits of a frequent word's number; number 0 is the start of a text.  Hashes begin at ``HASHED``.
 BITS, HASHED = 20, 1 << 62
 #: A pair is common if more than one in so many words ends one; there can't be more such pairs than that.  So is a word.
@@ -51,6 +52,16 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where((before | words) < HASHED, before << BITS | words, hashed)
 
 
+def _tally(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys of each owner, and how often each occurs."""
+    order = np.lexsort((keys, owner))
+    owner, keys = owner[order], keys[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1])
+    at = np.flatnonzero(first)
+    return owner[at], keys[at], np.diff(np.append(at, len(keys)))
+
+
 def count_words(docs: DataFrame, most: int = VOCABULARY) -> tuple[Numbers, np.ndarray, DataFrame, int]:
     """Numbers of up to ``most`` frequent words, the count of each number, ``word, n`` of all others, and the number of all words.
 
@@ -125,7 +136,7 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY, common: int = COM
         Hashed words count as seen once there; what is known of them adds to it.
         """
         alone = np.log(BACK_OFF * np.maximum(model.value[1], 1) / total)
-        common_pairs, gains = frequent.value
+        common_pairs, gains, seen = frequent.value
         for batch in batches:
             at, rows = 0, batch.column("row").to_numpy()
             for texts in portions(batch.column("text")):
@@ -134,15 +145,16 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY, common: int = COM
                 text_of, rare = np.repeat(np.arange(k), sizes), words >= HASHED
                 hashed = rare | (before >= HASHED)
                 keys, n = np.unique((text_of << 2 * BITS | before << BITS | words)[~hashed], return_counts=True)
-                owner = np.concatenate([keys >> 2 * BITS, text_of[hashed], text_of[rare]])
-                pairs = np.concatenate([keys & (1 << 2 * BITS) - 1, _pair_keys(before[hashed], words[hashed]), words[rare]])
-                n = np.concatenate([n, np.ones(len(pairs) - len(n), np.int64)])
+                others = _tally(np.concatenate([text_of[hashed], text_of[rare]]), np.concatenate([_pair_keys(before[hashed], words[hashed]), words[rare]]))
+                owner, pairs, n = (np.concatenate(x) for x in zip((keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1, n), others))
                 ids = batch.column("doc_id").slice(at, k)
                 base = np.bincount(text_of, np.where(rare, np.log(BACK_OFF / total), alone[np.where(rare, 0, words)]), k)
                 if len(common_pairs):
                     at_most = np.minimum(np.searchsorted(common_pairs, pairs), len(common_pairs) - 1)
                     hit = common_pairs[at_most] == pairs
-                    base += np.bincount(owner[hit], gains[at_most[hit]] * n[hit], k)
+                    here, everywhere = n[hit], seen[at_most[hit]]
+                    left = np.where(everywhere > here, 1 - here / everywhere, 1)
+                    base += np.bincount(owner[hit], np.where(everywhere > here, gains[at_most[hit]] + np.log(left), 0) * here, k)
                     owner, pairs, n = owner[~hit], pairs[~hit], n[~hit]
                 base = base / np.maximum(sizes, 1)
                 none = pa.nulls(len(pairs), pa.float64())
@@ -155,7 +167,7 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY, common: int = COM
 
     text = docs.select("text")
     counted = save(text.mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-                   .filter(F.col("n") >= LEAST_COUNT), "pair-counts")
+                   .filter("n > 1"), "pair-counts")  # one that occurs once is in no other text
     others = save(others.filter("n > 1").mapInArrow(number, "word long, n long"), "other-words")
     # Frequent words have their counts already; they join by a key that no word has, spread by the other word's hash.
     hashed = (F.col("before") >= HASHED) | (F.col("word") >= HASHED)
@@ -166,17 +178,20 @@ def score_texts(docs: DataFrame, vocabulary: int = VOCABULARY, common: int = COM
         looked_up = looked_up.withColumn("key", key).join(sizes, "key", "left").drop("key")
     pairs = counted.filter(~hashed).select("*", F.lit(None).cast("long").alias("n_before"), F.lit(None).cast("long").alias("n_word")).unionByName(looked_up)
     known = pairs.select("before", "word", "n", "n_before", "n_word").mapInArrow(gain, "pair long, n long, gain float")
-    known = save(known.union(others.select("word", "n", F.log("n").cast("float"))), "word-pairs")
+    # What a text has itself is taken from the count of a pair, not from that of a word.
+    known = save(known.withColumn("seen", F.col("n").cast("double"))
+                 .union(others.select("word", "n", F.log("n").cast("float"), F.lit(float("inf")))), "word-pairs")
     is_common = F.col("n") > total / common
-    top = known.filter(is_common).select("pair", "gain").toPandas().sort_values("pair")
-    frequent = docs.sparkSession.sparkContext.broadcast((top["pair"].to_numpy(np.int64), top["gain"].to_numpy(np.float64)))
+    top = known.filter(is_common).select("pair", "gain", "seen").toPandas().sort_values("pair")
+    frequent = docs.sparkSession.sparkContext.broadcast((top["pair"].to_numpy(np.int64), top["gain"].to_numpy(np.float64), top["seen"].to_numpy(np.float64)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     exploded = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         explode, f"row long, pair long, n int, base double, doc_id {kind}")
     # Known pairs and words are unique, so even a very common one adds a single row to the hashed side.
-    found = exploded.join(known.filter(~is_common).select("pair", "gain").hint("shuffle_hash"), "pair", "left").filter("gain is not null or base is not null")
+    found = exploded.join(known.filter(~is_common).select("pair", "gain", "seen").hint("shuffle_hash"), "pair", "left").filter("gain is not null or base is not null")
+    gained = F.when(F.col("seen") > F.col("n"), (F.col("gain") + F.log1p(-F.col("n") / F.col("seen"))) * F.col("n"))
     sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"),
                                     F.max(F.when(F.col("base").isNotNull(), F.col("n"))).cast("long").alias("n_words"),
-                                    F.max("base").alias("base"), F.coalesce(F.sum(F.col("gain") * F.col("n")), F.lit(0.0)).alias("gained"))
+                                    F.max("base").alias("base"), F.coalesce(F.sum(gained), F.lit(0.0)).alias("gained"))
     return sums.select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("base") + F.col("gained") / F.col("n_words")).alias("score"))

@@ -76,13 +76,18 @@ def test_odd_documents_get_scores(odd_docs, no_docs, model):
 
 
 def looped_scores(texts):
-    """Word by word, with a count for every word."""
+    """Word by word, with a count for every word and pair; a text's own pairs don't count for it."""
     split = [(t or "").lower().split() for t in texts]
     one, two = Counter(w for x in split for w in x), Counter(p for x in split for p in zip([None, *x], x))
     total = one.total()
     one[None] = len(texts)
-    step = lambda p: np.log(two[p] / one[p[0]] if two[p] >= 2 else 0.4 * one[p[1]] / total)
-    return [np.mean([step(p) for p in zip([None, *x], x)]) if x else None for x in split]
+
+    def score(words):
+        pairs = [*zip([None, *words], words)]
+        others = two - Counter(pairs)
+        return np.mean([np.log(others[p] / one[p[0]] if others[p] else 0.4 * one[p[1]] / total) for p in pairs])
+
+    return [score(x) if x else None for x in split]
 
 
 def test_language_model(odd_docs, no_docs):
