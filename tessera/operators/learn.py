@@ -9,7 +9,7 @@ the bucketed running windows of :mod:`tessera.operators.sequences`.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,7 +21,7 @@ from tessera.functions.outcomes import KO, OK
 from tessera.functions.times import EPOCH, micros_between
 from tessera.operators.history import registry_view, runs
 from tessera.operators.sequences import sequence_context
-from tessera.session import ensure_rdd_checkpoint_dir, written
+from tessera.session import ensure_rdd_checkpoint_dir, new_run_dir, written
 
 MAD_TO_SIGMA = 1.4826
 ANOMALY_THRESHOLD = 3.5
@@ -99,8 +99,15 @@ def _pipeline() -> Pipeline:
 
 
 def fit_failure_model(features: DataFrame):
-    """Fit the failure model (an MLlib pipeline) on labelled feature rows."""
-    return _pipeline().fit(features)
+    """Fit the failure model (an MLlib pipeline) on labelled feature rows.
+
+    The model is saved and loaded again.  A fresh one holds a summary of its
+    training, which can't be sent to tasks once the session has observed a
+    DataFrame (``DataFrame.observe``); a loaded one has none.
+    """
+    path = new_run_dir(features.sparkSession, "failure-model")
+    _pipeline().fit(features).save(path)
+    return PipelineModel.load(path)
 
 
 def evaluate_failure_model(features: DataFrame, split_quantile: float = 0.8) -> dict:

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tessera.jobs import models
 from tessera.operators import graph, learn
@@ -139,3 +141,11 @@ def test_failure_model_is_calibrated_on_delivered_history(spark):
     pred = models.predict_case_failure(spark, d)
     assert pred.count() == pred.select("case_id").distinct().count()
     assert pred.where("p_fail < 0 OR p_fail > 1").count() == 0
+
+
+def test_failures_are_predicted_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    history, registry = _synthetic_history(spark)
+    assert len(learn.predict_next_failure(history, registry).collect()) == 120
