@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.kinds import COMPLETENESS, DOCUMENTATION, UNIQUENESS
 from tessera.functions.names import norm, norm_or_empty
 from tessera.operators.generate import DEFAULTS, classify_metrics, identify, registry_rows
+from tessera.session import written
 
 MANUAL_ORIGIN = "MANUEL"
 #: Kinds that need no more than a column to check.
@@ -26,24 +27,61 @@ def _shortened(names: DataFrame, most: int) -> DataFrame:
     return reduce(DataFrame.unionAll, levels).select("name", F.xxhash64("left").alias("part"))
 
 
+def _alike(names: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """``name, known``: each name with the known ones within ``most`` edits.
+
+    Two such names become the same text when up to ``most`` characters are
+    deleted from each.  They meet on a hash of such texts, so only similar
+    names are ever compared, and a schema that most names begin with makes no
+    busy key.  Names too long to be near a known one are left out before.
+    """
+    longest = known.agg(F.max(F.length("name"))).first()[0]
+    if longest is None:
+        return names.select("name", F.col("name").alias("known")).limit(0)
+    # Spark takes the shortened names for as few as the names and would send them all to each task.
+    shortened = _shortened(known, most).withColumnRenamed("name", "known").hint("shuffle_hash")
+    return (_shortened(names.where(F.length("name") <= longest + most), most).join(shortened, "part")
+            .where(F.levenshtein("name", "known", most) >= 0).select("name", "known").distinct())
+
+
+def _heads(names: DataFrame, tails: DataFrame) -> DataFrame:
+    """``name, head``: what may be left of a name without its last part, which a dot or a known tail begins."""
+    cuts = names.select("name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at")).select(
+        "name", F.expr("left(name, at)").alias("head"), F.expr("substr(name, at + 1)").alias("tail"))
+    return cuts.where("startswith(tail, '.')").unionByName(cuts.join(tails, "tail", "left_semi")).select("name", "head").distinct()
+
+
+def _candidates(names: DataFrame, known: DataFrame) -> DataFrame:
+    """``name, known``: pairs of names, among them all within two edits.
+
+    Known names are taken apart at their last dot, as there are far fewer
+    tables than columns.  If that dot is unchanged in a name, what stands
+    before it is within two edits of the table.  Else at most one other edit
+    is left, so the name begins with the table or ends with the column.
+    """
+    parts = known.select(F.col("name").alias("known"), F.regexp_extract("name", r"(?s)^(.*)\.", 1).alias("table"),
+                         F.regexp_extract("name", r"(?s)([^.]*)$", 1).alias("tail"))
+    tables = parts.select(F.col("table").alias("name")).distinct()
+    heads = written(_heads(names, parts.select("tail").distinct()), "name-heads")
+    near = _alike(heads.select(F.col("head").alias("name")).distinct(), tables, 2).select(F.col("name").alias("head"), F.col("known").alias("table"))
+    begun = names.select("name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at")).select("name", F.expr("left(name, at)").alias("table"))
+    of_table = heads.join(near, "head").select("name", "table").unionAll(begun.join(tables.withColumnRenamed("name", "table"), "table", "left_semi").select("name", "table"))
+    return of_table.distinct().join(parts, "table").select("name", "known")
+
+
 def nearest_names(names: DataFrame, known: DataFrame, most: int = 2) -> DataFrame:
     """``name, distance, n_nearest, nearest`` for each distinct ``name`` that has a known one within ``most`` edits.
 
     An edit inserts, deletes or replaces a character.  ``n_nearest`` known names
     are equally near; ``nearest`` is the first of them in order.
-
-    Two names within ``most`` edits become the same text when up to ``most``
-    characters are deleted from each.  They meet on a hash of such texts, so
-    only similar names are ever compared, and a schema or table that most
-    names begin with makes no busy key.  Names too long to be near a known one
-    are left out before.
     """
     names, known = names.select("name").where("name is not null").distinct(), known.select("name").where("name is not null").distinct()
     exact = names.join(known, "name", "left_semi").select("name", F.lit(0).alias("distance"), F.lit(1).cast("long").alias("n_nearest"), F.col("name").alias("nearest"))
     longest = known.agg(F.max(F.length("name"))).first()[0] or 0
-    rest = names.join(known, "name", "left_anti").where(F.length("name") <= longest + most)
-    pairs = (_shortened(rest, most).join(_shortened(known, most).withColumnRenamed("name", "known"), "part")
-             .select("name", "known").distinct().withColumn("distance", F.levenshtein("name", "known", most)).where("distance >= 0"))
+    rest = written(names.join(known, "name", "left_anti").where(F.length("name") <= longest + most), "inexact-names")
+    dotted = F.contains("name", F.lit(".")) if most <= 2 else F.lit(False)
+    pairs = (_alike(rest, known.where(~dotted), most).unionAll(_candidates(rest, known.where(dotted)))
+             .withColumn("distance", F.levenshtein("name", "known", most)).where("distance >= 0"))
     by_distance = pairs.groupBy("name", "distance").agg(F.count(F.lit(1)).alias("n"), F.min("known").alias("nearest"))
     near = by_distance.groupBy("name").agg(F.min(F.struct("distance", "n", "nearest")).alias("b"))
     return exact.unionAll(near.select("name", "b.distance", "b.n", "b.nearest"))

@@ -86,20 +86,28 @@ def plain_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_nearest_names(spark):
+@pytest.mark.parametrize("letters,longest,most", [("abé", 7, 2), ("ab.", 8, 2), ("ab.", 8, 1), ("a.", 7, 3)])
+def test_nearest_names(spark, letters, longest, most):
     dice = random.Random(7)
-    word = lambda: "".join(dice.choice("abé") for _ in range(dice.randrange(7)))
+    word = lambda: "".join(dice.choice(letters) for _ in range(dice.randrange(longest)))
     names, known = {word() for _ in range(150)} | {"a" * 5000}, {word() for _ in range(40)}
     frame = lambda words: spark.createDataFrame([(w,) for w in words] * 2 + [(None,)], "name string")
-    found = {r["name"]: (r.distance, r.n_nearest, r.nearest) for r in requests.nearest_names(frame(names), frame(known)).collect()}
+    found = {r["name"]: (r.distance, r.n_nearest, r.nearest) for r in requests.nearest_names(frame(names), frame(known), most).collect()}
     expected = {}
     for name in names:
-        near = sorted((d, k) for k in known if abs(len(k) - len(name)) <= 2 and (d := plain_distance(name, k)) <= 2)
+        near = sorted((d, k) for k in known if abs(len(k) - len(name)) <= most and (d := plain_distance(name, k)) <= most)
         if near:
             expected[name] = (near[0][0], sum(d == near[0][0] for d, _ in near), near[0][1])
     assert found == expected
 
 
+def test_shortened_names_are_not_broadcast(spark):
+    """A few names have very many shortened forms, which no task or driver must hold in whole."""
+    names = spark.range(50).select(F.concat(F.lit("SCHEMA.TABLE_"), "id", F.lit(".COLUMN")).alias("name"))
+    plan = requests._alike(names, names, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_requests_match_sql(spark, folder, sf001):
     data = sf001.rsplit("/", 1)[0] + "/" + folder
