@@ -46,6 +46,18 @@ def test_dependencies(spark, seed, n, percent):
     assert {tuple(r) for r in found.collect()} == plain_dependencies(rows, columns, 3, percent)
 
 
+def test_dependencies_of_a_few_sets_at_a_time(spark, monkeypatch):
+    """Sets are looked at in turn where all of their keys would be too many for the disks."""
+    monkeypatch.setattr(dependencies, "KEYS_AT_ONCE", 250)
+    looked, survey = [], dependencies._survey
+    monkeypatch.setattr(dependencies, "_survey", lambda rows, columns, sets: looked.append(len(sets)) or survey(rows, columns, sets))
+    dice = random.Random(6)
+    rows = list({(a := dice.randrange(6), b := dice.randrange(5), a + b, dice.choice([None, 1, 2])) for _ in range(70)})
+    found = dependencies.minimal_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int"), 3)
+    assert {tuple(r) for r in found.collect()} == plain_dependencies(rows, list("abcd"), 3, 1)
+    assert len(looked) > 3 and max(looked) <= 250 // len(rows)
+
+
 def test_dependencies_of_many_columns(spark):
     """More columns than fit into one word of prints, the last one following from the first."""
     names = [f"c{i:02}" for i in range(20)]
